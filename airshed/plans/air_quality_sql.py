@@ -137,7 +137,7 @@ subs AS (
     i_pm25_24h AS pm25_aqi, i_pm10_24h AS pm10_aqi, i_co_8h AS co_aqi, i_no2_1h AS no2_aqi
   FROM choices
 ),
-candidates AS (
+aqi_candidates AS (
   SELECT location_id, date, o3_aqi AS a, 0 AS prio, o3_name AS name FROM subs
   UNION ALL SELECT location_id, date, so2_aqi, 1, so2_name FROM subs
   UNION ALL SELECT location_id, date, pm25_aqi, 2, 'PM2.5_24h' FROM subs
@@ -147,7 +147,7 @@ candidates AS (
 ),
 best AS (
   SELECT location_id, date, arg_min(a, (-a, prio)) AS aqi, arg_min(name, (-a, prio)) AS main_pollutant
-  FROM candidates WHERE a IS NOT NULL GROUP BY location_id, date
+  FROM aqi_candidates WHERE a IS NOT NULL GROUP BY location_id, date
 ),
 scored AS (
   SELECT s.*, b.aqi, b.main_pollutant FROM subs s LEFT JOIN best b USING (location_id, date)
