@@ -117,3 +117,16 @@ def heuristic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-of-thumb AQI from temperature, wind and season for each weather day."""
     w = tables.weather(spark, data_dir)
     return w.select("station_id", "date", weather.heuristic_aqi(F.col("temp"), F.col("wdsp"), F.col("date")).alias("forecast"))
+
+
+def city_page(spark: SparkSession, data_dir: str, page: int = 2, size: int = 10) -> DataFrame:
+    """One page of the city list ordered by name, then id (code point order).
+
+    The city list is a fixed, small dimension, so ranking it in one window is cheap.
+    """
+    c = tables.cities(spark, data_dir)
+    ranked = c.withColumn("position", F.row_number().over(Window.orderBy("name", "id")).cast("int"))
+    lo = (page - 1) * size
+    return ranked.filter((F.col("position") > lo) & (F.col("position") <= lo + size)).select(
+        "position", "id", "name", "location_id", "latitude", "longitude"
+    )

@@ -193,3 +193,11 @@ SELECT station_id, date,
   least(greatest(75.0 + (coalesce(temp, 25.0) - 20.0) - coalesce(wdsp, 5.0) / 2.0
         + 15.0 * sin(2 * pi() * (dayofyear(date) - 172) / 365.0), 0.0), 500.0) AS forecast
 FROM weather_days"""
+
+CITY_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY name COLLATE "binary", id COLLATE "binary") AS INTEGER) AS position,
+         id, name, location_id, latitude, longitude
+  FROM cities
+) WHERE position BETWEEN 11 AND 20"""
+

@@ -48,6 +48,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, np.ndarray):
