@@ -145,3 +145,17 @@ def forecast_origin(series: DataFrame, key: str = "station_id", time: str = "dat
     last = series.groupBy(key).agg(F.max(time).alias("_last"))
     agg = last.agg(F.min("_last").alias("origin_date"), F.count(F.lit(1)).alias("n_items"))
     return agg.select("origin_date", F.date_add("origin_date", 1).alias("forecast_date"), "n_items")
+
+
+def trend_slope(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Least-squares slope of ``value`` against row position 0..n-1 per key.
+
+    Positions count every row (null values included); the fit uses rows with a
+    value, and the slope is 0 with fewer than two of them.
+    """
+    w = Window.partitionBy(key).orderBy(time)
+    pos = df.withColumn("_pos", (F.row_number().over(w) - 1).cast("double")).withColumn("_y", F.col(value).cast("double"))
+    return pos.groupBy(key).agg(
+        F.count("_y").alias("n_values"),
+        F.coalesce(F.regr_slope("_y", F.when(F.col("_y").isNotNull(), F.col("_pos"))), F.lit(0.0)).alias("slope"),
+    )

@@ -7,13 +7,13 @@ Each job takes ``(spark, data_dir)``, reads the stored tables under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.functions import aqi as aqi_fn
 from airshed.functions import levels, timeparse
-from airshed.operators import features, hourly
+from airshed.operators import features, hourly, series
 from airshed.session import use_utc
 from airshed.sources import tables
 
@@ -151,10 +151,4 @@ def aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Positions count every day row (null AQI included); the slope uses the rows
     with a value and is 0 with fewer than two of them.
     """
-    d = daily_aqi(spark, data_dir)
-    w = Window.partitionBy("location_id").orderBy("date")
-    pos = d.withColumn("pos", (F.row_number().over(w) - 1).cast("double")).withColumn("y", F.col("aqi").cast("double"))
-    return pos.groupBy("location_id").agg(
-        F.count("y").alias("n_values"),
-        F.coalesce(F.regr_slope("y", F.when(F.col("y").isNotNull(), F.col("pos"))), F.lit(0.0)).alias("slope"),
-    )
+    return series.trend_slope(daily_aqi(spark, data_dir), "location_id", "date", "aqi")
