@@ -32,17 +32,18 @@ def _seconds(text: Column, pattern: str) -> Column:
     return F.when(sec == "", F.lit(":00")).otherwise(sec)
 
 
+# Seconds are added where the text goes straight from HH:MM to its offset.
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(Z|[+-])"
+
+
 def utc_instant(text: Column | str) -> Column:
-    """The UTC instant written in ``text``, or null when it is not a valid time."""
+    """The UTC instant written in ``text``, or null when it is not a valid time.
+
+    One regular expression validates the form; a second adds ``:00`` where
+    seconds are missing; the ISO cast then applies the offset.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    iso = F.concat(
-        _group(t, UTC_PATTERN, 1),
-        F.lit("T"),
-        _group(t, UTC_PATTERN, 2),
-        _seconds(t, UTC_PATTERN),
-        _group(t, UTC_PATTERN, 4),
-        _group(t, UTC_PATTERN, 5),
-    )
+    iso = F.regexp_replace(t, _NO_SECONDS, "$1T$2:00$3")
     return F.when(t.rlike(UTC_PATTERN), iso.try_cast("timestamp"))
 
 

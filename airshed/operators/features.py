@@ -31,8 +31,7 @@ FEATURE_WINDOWS = [
 
 def grid_for_features(readings: DataFrame) -> DataFrame:
     """Parsed, co-partitioned and gap-filled grid with negatives masked."""
-    parsed = hourly.co_partition(hourly.parse_utc(readings))
-    return hourly.fill_missing_hours(parsed, keep_negative=False)
+    return hourly.fill_missing_hours(hourly.parsed_for_grid(readings), keep_negative=False)
 
 
 def daily_features_from_grid(grid: DataFrame, min_values: dict | None = None) -> DataFrame:
@@ -41,9 +40,9 @@ def daily_features_from_grid(grid: DataFrame, min_values: dict | None = None) ->
     param = F.lower(F.col("parameter"))
     # A group holds one parameter, so features sharing a frame share one window column.
     frames = {c: (n, min_values.get(c, m)) for c, _p, n, m in FEATURE_WINDOWS}
-    means = grid
-    for n, m in sorted(set(frames.values())):
-        means = means.withColumn(f"_m_{n}_{m}", hourly.trailing_mean(F.col("value"), hourly.feature_order(), n, m))
+    means = hourly.add_trailing_means(
+        grid, "value", hourly.feature_order(), {"_m_{}_{}".format(n, m): (n, m) for n, m in set(frames.values())}
+    )
     aggs = [
         F.max(F.when(param == F.lit(p), F.col("_m_{}_{}".format(*frames[c])))).alias(c)
         for c, p, _n, _m in FEATURE_WINDOWS

@@ -38,6 +38,17 @@ def co_partition(df: DataFrame) -> DataFrame:
     return df.repartition("location_id", "date")
 
 
+def parsed_for_grid(readings: DataFrame) -> DataFrame:
+    """Parsed readings, co-partitioned, with unusable times still present.
+
+    The time text is parsed once, before the exchange; :func:`fill_missing_hours`
+    drops the rows whose time did not parse.  (Filtering right at the scan
+    would make Spark evaluate the parse twice, once in the filter and once in
+    the projection.)
+    """
+    return co_partition(parse_utc(readings, keep_bad=True))
+
+
 def _hour_bit(hour: Column) -> Column:
     """Bit ``hour`` of a 24-bit mask of the hours present in a group."""
     return F.pow(F.lit(2.0), hour).cast("long")
@@ -47,7 +58,8 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
     """Expand each (location, parameter, UTC date) group to all 24 hours.
 
     ``parsed`` carries ``location_id, parameter, date, hour, utc_time,
-    sensors_id, value, location``.  Output rows: every reading of groups with
+    sensors_id, value, location``; rows whose time did not parse (null
+    ``date``) are dropped.  Output rows: every reading of groups with
     more than one row (value NaN as null, negatives kept unless
     ``keep_negative`` is false) and one null-value row for each hour with no
     reading.  ``location`` is the group's first non-null location by UTC
@@ -66,7 +78,9 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
         .withColumn("_hours", F.bit_or(_hour_bit(F.col("hour"))).over(g))
         .withColumn("_loc", F.min_by("location", loc_order).over(g))
         .withColumn("_rn", F.row_number().over(ordered))
-        .filter(F.col("_n") > 1)
+        # One expression over a window output, so rows with an unusable time
+        # are dropped here rather than by re-parsing the text at the scan.
+        .filter(F.when(F.col("date").isNull(), F.lit(False)).otherwise(F.col("_n") > 1))
     )
     empty_hours = F.filter(
         F.sequence(F.lit(0), F.lit(23)),
@@ -96,13 +110,26 @@ def min_periods(n: int) -> int:
     return max(1, n // 2)
 
 
-def trailing_mean(value: Column, order: list[Column], n: int, m: int | None = None) -> Column:
-    """Mean over the row and the ``n - 1`` rows before it in its group, or null
-    when fewer than ``m`` (default ``max(1, n // 2)``) of them have a value."""
-    m = min_periods(n) if m is None else m
-    w = Window.partitionBy(*GROUP_KEYS).orderBy(*order).rowsBetween(1 - n, 0)
-    count = F.count(value).over(w)
-    return F.when(count >= m, exact_sum(value, w) / count)
+def add_trailing_means(df: DataFrame, value: str, order: list[Column], frames: dict[str, tuple[int, int]]) -> DataFrame:
+    """Add one trailing-mean column per ``name: (n, m)``.
+
+    A mean covers the row and the ``n - 1`` rows before it in its (location,
+    parameter, date) group and is null when fewer than ``m`` of them have a
+    value.  The frame sum is a difference of exact running sums (decimal, so
+    the subtraction loses nothing): ``S[i] - S[i - n]``; each row costs one
+    addition and a lag instead of re-adding its whole frame.
+    """
+    w = Window.partitionBy(*GROUP_KEYS).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast(EXACT_DECIMAL)
+    out = df.withColumn("_s", F.coalesce(F.sum(F.col(value).cast(EXACT_DECIMAL)).over(running), zero)).withColumn(
+        "_c", F.count(value).over(running)
+    )
+    for name, (n, m) in frames.items():
+        count = F.col("_c") - F.coalesce(F.lag("_c", n).over(w), F.lit(0))
+        total = F.col("_s") - F.coalesce(F.lag("_s", n).over(w), zero)
+        out = out.withColumn(name, F.when(count >= F.lit(m), total.cast("double") / count))
+    return out.drop("_s", "_c")
 
 
 def exact_sum(value: Column, w: Window) -> Column:
@@ -139,6 +166,4 @@ def rolling_means(grid: DataFrame, sizes=(1, 8, 24), order: list[Column] | None
     order = order or rolling_order()
     masked = grid.withColumn("value", F.when(F.col("value") >= 0, F.col("value")))
     out = masked.withColumn("seq", F.row_number().over(Window.partitionBy(*GROUP_KEYS).orderBy(*order)))
-    for n in sizes:
-        out = out.withColumn(f"mean_{n}", trailing_mean(F.col("value"), order, n))
-    return out
+    return add_trailing_means(out, "value", order, {f"mean_{n}": (n, min_periods(n)) for n in sizes})

@@ -66,16 +66,14 @@ def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitor, parameter and UTC day with more than one reading, expanded
     to all 24 hours; repeated readings in one hour are all kept."""
     use_utc(spark)
-    parsed = hourly.co_partition(hourly.parse_utc(tables.readings(spark, data_dir)))
-    grid = hourly.fill_missing_hours(parsed, keep_negative=True)
+    grid = hourly.fill_missing_hours(hourly.parsed_for_grid(tables.readings(spark, data_dir)), keep_negative=True)
     return grid.select("location_id", "parameter", "date", "hour", "utc_time", "value", "location")
 
 
 def rolling_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 1-, 8- and 24-row means over the hourly grid, restarting each day."""
     use_utc(spark)
-    parsed = hourly.co_partition(hourly.parse_utc(tables.readings(spark, data_dir)))
-    grid = hourly.fill_missing_hours(parsed, keep_negative=True)
+    grid = hourly.fill_missing_hours(hourly.parsed_for_grid(tables.readings(spark, data_dir)), keep_negative=True)
     return hourly.rolling_means(grid).select(
         "location_id", "parameter", "date", "seq", "hour", "value", "mean_1", "mean_8", "mean_24"
     )
