@@ -226,3 +226,43 @@ FROM (SELECT DISTINCT location_id FROM features) l
 CROSS JOIN (SELECT DISTINCT date FROM features) d
 LEFT JOIN features f ON f.location_id = l.location_id AND f.date = d.date"""
 )
+
+LOCAL_REGEX = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+
+LOCAL_TIMES_CTE = f"""
+lt AS (
+  SELECT location_id, sensors_id, replace(datetime, ' ', 'T') AS original_datetime FROM aq_readings
+),
+local_times AS (
+  SELECT location_id, sensors_id, original_datetime,
+    CASE WHEN regexp_full_match(original_datetime, '{LOCAL_REGEX}') THEN
+      try_cast(regexp_extract(original_datetime, '{LOCAL_REGEX}', 1) || ' ' || regexp_extract(original_datetime, '{LOCAL_REGEX}', 2)
+               || CASE WHEN regexp_extract(original_datetime, '{LOCAL_REGEX}', 3) = '' THEN ':00'
+                       ELSE regexp_extract(original_datetime, '{LOCAL_REGEX}', 3) END AS TIMESTAMP)
+    END AS local_time
+  FROM lt
+)"""
+
+READING_TIME_LOCAL_SQL = "WITH " + LOCAL_TIMES_CTE + """
+SELECT location_id, sensors_id, original_datetime, local_time, strftime(local_time, '%Y-%m-%dT%H:%M:%S') AS datetime_str
+FROM local_times"""
+
+READING_CALENDAR_SQL = "WITH " + LOCAL_TIMES_CTE + """
+SELECT location_id, original_datetime, CAST(local_time AS DATE) AS date, CAST(hour(local_time) AS INTEGER) AS hour,
+       CAST(day(local_time) AS INTEGER) AS day, CAST(month(local_time) AS INTEGER) AS month,
+       CAST(year(local_time) AS INTEGER) AS year, CAST(isodow(local_time) - 1 AS INTEGER) AS dayofweek,
+       CAST(dayofyear(local_time) AS INTEGER) AS dayofyear,
+       CASE WHEN isodow(local_time) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM local_times"""
+
+AQI_TREND_SQL = (
+    BASE + "," + scored_cte()
+    + """,
+pos AS (
+  SELECT location_id, CAST(aqi AS DOUBLE) AS y,
+         CAST(row_number() OVER (PARTITION BY location_id ORDER BY date) - 1 AS DOUBLE) AS x
+  FROM scored
+)
+SELECT location_id, count(y) AS n_values, coalesce(regr_slope(y, CASE WHEN y IS NOT NULL THEN x END), 0.0) AS slope
+FROM pos GROUP BY location_id"""
+)

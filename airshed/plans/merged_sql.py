@@ -112,3 +112,29 @@ statics AS (
 )
 SELECT g.station_id, g.date, s.latitude, s.longitude, s.elevation, i.temp, i.wdsp, i.pm25_24h, i.aqi
 FROM days14 g LEFT JOIN inside i USING (station_id, date) LEFT JOIN statics s USING (station_id)"""
+
+SERIES_GAP_FILL_SQL = CONTEXT_WINDOW_SQL.replace(
+    "SELECT g.station_id, g.date, s.latitude, s.longitude, s.elevation, i.temp, i.wdsp, i.pm25_24h, i.aqi\n"
+    "FROM days14 g LEFT JOIN inside i USING (station_id, date) LEFT JOIN statics s USING (station_id)",
+    """, cw AS (
+  SELECT g.station_id, g.date, i.temp, i.wdsp, i.pm25_24h, CAST(i.aqi AS DOUBLE) AS aqi
+  FROM days14 g LEFT JOIN inside i USING (station_id, date)
+)
+SELECT station_id, date,
+  coalesce(last_value(temp IGNORE NULLS) OVER f, first_value(temp IGNORE NULLS) OVER b) AS temp,
+  coalesce(last_value(wdsp IGNORE NULLS) OVER f, first_value(wdsp IGNORE NULLS) OVER b) AS wdsp,
+  coalesce(last_value(pm25_24h IGNORE NULLS) OVER f, first_value(pm25_24h IGNORE NULLS) OVER b) AS pm25_24h,
+  coalesce(last_value(aqi IGNORE NULLS) OVER f, first_value(aqi IGNORE NULLS) OVER b) AS aqi
+FROM cw
+WINDOW f AS (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       b AS (PARTITION BY station_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)""",
+)
+
+FUTURE_COVARIATES_SQL = DEDUPE_CTE + """,
+last AS (
+  SELECT station_id, arg_max(struct_pack(temp, wdsp, pm25_24h, latitude, longitude), date) AS r
+  FROM deduped WHERE date < DATE '2024-07-01' GROUP BY station_id
+)
+SELECT station_id AS item_id, CAST(d.generate_series AS DATE) AS timestamp, NULL::DOUBLE AS target,
+       r.temp, r.wdsp, r.pm25_24h, r.latitude, r.longitude
+FROM last, generate_series(DATE '2024-07-01', DATE '2024-07-03', INTERVAL 1 DAY) d"""

@@ -26,6 +26,11 @@ from compare import assert_same
 
 PAIRS = {
     "reading_time_utc": (air_quality.reading_time_utc, air_quality_sql.READING_TIME_UTC_SQL),
+    "reading_time_local": (air_quality.reading_time_local, air_quality_sql.READING_TIME_LOCAL_SQL),
+    "reading_calendar": (air_quality.reading_calendar, air_quality_sql.READING_CALENDAR_SQL),
+    "aqi_trend": (air_quality.aqi_trend, air_quality_sql.AQI_TREND_SQL),
+    "series_gap_fill": (merged.series_gap_fill, merged_sql.SERIES_GAP_FILL_SQL),
+    "future_covariates": (merged.future_covariates, merged_sql.FUTURE_COVARIATES_SQL),
     "hourly_grid_fill": (air_quality.hourly_grid_fill, air_quality_sql.HOURLY_GRID_FILL_SQL),
     "rolling_hourly_means": (air_quality.rolling_hourly_means, air_quality_sql.ROLLING_HOURLY_MEANS_SQL),
     "aq_daily_features": (air_quality.aq_daily_features, air_quality_sql.DAILY_FEATURES_SQL),
