@@ -132,12 +132,16 @@ def fit_tabular_cohorts(train_rows: DataFrame, targets: DataFrame, features: lis
     return models, predict_cohorts(models, targets)
 
 
-def predict_cohorts(models: list[tuple], rows: DataFrame) -> DataFrame:
-    """Route each row to the latest cohort model whose cut-off is on or before its day."""
+def predict_cohorts(models: list[tuple], rows: DataFrame, serve_earlier: bool = False) -> DataFrame:
+    """Route each row to the latest cohort model whose cut-off is on or before its day.
+
+    With ``serve_earlier`` (serving, not evaluation), days before the first
+    cut-off go to the first cohort instead of getting no forecast.
+    """
     preds = None
     cuts = [m[0] for m in models]
     for i, (cut, model, _feats) in enumerate(models):
-        sel = rows.filter(F.col("timestamp") >= F.lit(cut))
+        sel = rows if (serve_earlier and i == 0) else rows.filter(F.col("timestamp") >= F.lit(cut))
         if i + 1 < len(cuts):
             sel = sel.filter(F.col("timestamp") < F.lit(cuts[i + 1]))
         p = model.transform(sel).select("item_id", "timestamp", F.col("prediction").cast("double").alias("prediction"))

@@ -269,7 +269,7 @@ def score_serving(bundle: dict, rows: DataFrame) -> DataFrame:
     """Forecasts ``item_id, timestamp, mean`` from the bundle's best model."""
     meta = bundle["meta"]
     best = meta["best_model"]
-    tab = forecast.predict_cohorts(bundle["tabular_models"], rows).withColumnRenamed("prediction", "_tab")
+    tab = forecast.predict_cohorts(bundle["tabular_models"], rows, serve_earlier=True).withColumnRenamed("prediction", "_tab")
     coefs = bundle["ar_coefs"].select("item_id", "intercept", "coefs")
     ar = rows.select("item_id", "timestamp", "recent_targets").join(coefs, "item_id", "left").select(
         "item_id", "timestamp", F.when(F.col("coefs").isNotNull(), forecast.ar_forecast(None, "recent_targets")).alias("_ar")
