@@ -324,7 +324,7 @@ def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = j.join(fc, ["station_id", "date_parsed"], "left")
     aqi = F.when(F.col("status") == "ok", F.rint("mean").try_cast("int"))
-    out = out.withColumn("aqi", aqi)
+    out = out.withColumn("aqi", aqi).withColumn("station_id", F.when(F.col("status") == "ok", F.col("station_id")))
     return out.select(
         "request_id", "city_id", F.col("date_parsed").alias("date"), "status", "station_id", "aqi",
         levels.health_level(F.col("aqi")).alias("level"), *requests.placeholder_levels(F.col("aqi")),
