@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reading jobs, used as independent
+"""Check SQL (DuckDB dialect) for the reading jobs, used as independent
 checks of the Spark plans.  Table names are those of the stored tables.
 
 The statements restate each job's rules directly: regular expressions for

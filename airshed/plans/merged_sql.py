@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the merged table and station series jobs."""
+"""Check SQL (DuckDB dialect) for the merged table and station series jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request, label and prompt jobs."""
+"""Check SQL (DuckDB dialect) for the request, label and prompt jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reading-row and reading-file jobs."""
+"""Check SQL (DuckDB dialect) for the reading-row and reading-file jobs."""
 
 from __future__ import annotations
 

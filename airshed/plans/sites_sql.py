@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the station, monitor and weather jobs.
+"""Check SQL (DuckDB dialect) for the station, monitor and weather jobs.
 
 The spatial statements compare every station with every monitor (a brute
 force that suits small check tables) and apply the same haversine formula.

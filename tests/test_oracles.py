@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables.
+"""Every job with check SQL gives the same rows as DuckDB over the same tables.
 
 The dirty copy of the tables (nulls, repeated rows and keys) runs every
 pair; the 0.01 scale runs the jobs whose rules need longer series.
