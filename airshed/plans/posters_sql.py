@@ -87,3 +87,41 @@ PROFILE_HISTORY_SQL = """
 SELECT user_id, count(*) AS n_entries, min(requested_at) AS first_at, max(requested_at) AS last_at,
        list({'at': requested_at, 'type': 'poster', 'city': city, 'request_id': request_id} ORDER BY requested_at, request_id) AS history
 FROM poster_requests WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+PROFILE_SNAPSHOT_CTE = """
+winners AS (
+  SELECT user_id, pref_key, arg_max(pref_value, (updated_at, update_id)) AS pref_value
+  FROM profile_updates WHERE city IS NULL GROUP BY user_id, pref_key
+),
+general AS (
+  SELECT user_id, map_from_entries(list({'key': pref_key, 'value': pref_value})) AS preferences
+  FROM winners GROUP BY user_id
+),
+snapshot AS (
+  SELECT u.user_id, coalesce(g.preferences, MAP {}::MAP(VARCHAR, VARCHAR)) AS preferences, u.n_updates
+  FROM (SELECT user_id, count(*) AS n_updates FROM profile_updates GROUP BY user_id) u
+  LEFT JOIN general g USING (user_id)
+)"""
+
+PROFILE_SNAPSHOT_SQL = "WITH " + PROFILE_SNAPSHOT_CTE + "\nSELECT user_id, preferences, n_updates FROM snapshot"
+
+POSTER_REQUEST_PROFILES_SQL = "WITH " + PROFILE_SNAPSHOT_CTE + """
+SELECT r.request_id, r.user_id, s.user_id IS NOT NULL AS has_profile,
+       coalesce(s.preferences, MAP {}::MAP(VARCHAR, VARCHAR)) AS preferences
+FROM poster_requests r LEFT JOIN snapshot s ON s.user_id = r.user_id"""
+
+CITY_PREFERENCES_SQL = "WITH " + PROFILE_SNAPSHOT_CTE + """,
+city_winners AS (
+  SELECT user_id, city, pref_key, arg_max(pref_value, (updated_at, update_id)) AS pref_value
+  FROM profile_updates WHERE city IS NOT NULL GROUP BY user_id, city, pref_key
+),
+city_maps AS (
+  SELECT user_id, city, map_from_entries(list({'key': pref_key, 'value': pref_value})) AS city_map
+  FROM city_winners GROUP BY user_id, city
+)
+SELECT c.user_id, c.city,
+  map_concat(
+    map_from_entries(list_filter(map_entries(coalesce(s.preferences, MAP {}::MAP(VARCHAR, VARCHAR))),
+                                 lambda e: e.key <> 'cities' AND NOT list_contains(map_keys(c.city_map), e.key))),
+    c.city_map) AS effective
+FROM city_maps c LEFT JOIN snapshot s USING (user_id)"""

@@ -88,6 +88,9 @@ PAIRS = {
     "season_mood": (posters.season_mood, posters_sql.SEASON_MOOD_SQL),
     "scene_prompts": (posters.scene_prompts, posters_sql.SCENE_PROMPTS_SQL),
     "profile_history": (posters.profile_history, posters_sql.PROFILE_HISTORY_SQL),
+    "profile_snapshot": (posters.profile_snapshot, posters_sql.PROFILE_SNAPSHOT_SQL),
+    "poster_request_profiles": (posters.poster_request_profiles, posters_sql.POSTER_REQUEST_PROFILES_SQL),
+    "city_preferences": (posters.city_preferences, posters_sql.CITY_PREFERENCES_SQL),
 }
 
 AT_SCALE = ["daily_aqi", "rolling_hourly_means", "station_monitor_bridge", "nowcast_pm",
