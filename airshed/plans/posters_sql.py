@@ -125,3 +125,35 @@ SELECT c.user_id, c.city,
                                  lambda e: e.key <> 'cities' AND NOT list_contains(map_keys(c.city_map), e.key))),
     c.city_map) AS effective
 FROM city_maps c LEFT JOIN snapshot s USING (user_id)"""
+
+THEME_SUGGESTIONS_SQL = CITY_PREFERENCES_SQL.replace(
+    ")\nSELECT c.user_id, c.city,\n  map_concat(", "),\neffective AS (\nSELECT c.user_id, c.city,\n  map_concat(", 1
+) + f"""
+),
+req AS (
+  SELECT r.request_id, r.user_id, r.theme, r.requested_at, {_strip('r.city')} AS city_clean FROM poster_requests r
+),
+j AS (
+  SELECT q.*, s.user_id IS NOT NULL AS has_profile, coalesce(e.effective, s.preferences) AS prefs
+  FROM req q LEFT JOIN effective e ON e.user_id = q.user_id AND e.city = q.city_clean
+  LEFT JOIN snapshot s ON s.user_id = q.user_id
+),
+raw AS (
+  SELECT *, CASE WHEN has_profile THEN map_extract(prefs, 'preferred_themes')[1] END AS rt FROM j
+),
+decoded AS (
+  SELECT *,
+    CASE WHEN json_valid(rt) AND json_type(rt) = 'ARRAY' THEN from_json(rt, '["VARCHAR"]') END AS lst,
+    CASE WHEN json_valid(rt) AND json_type(rt) = 'VARCHAR' THEN rt->>'$' END AS txt
+  FROM raw
+)
+SELECT request_id,
+  coalesce(
+    CASE WHEN theme IS NOT NULL AND theme <> '' THEN theme END,
+    CASE WHEN len(lst) > 0 THEN lst[(day(requested_at) % len(lst)) + 1] END,
+    txt,
+    CASE WHEN month(requested_at) IN (3, 4, 5) THEN CASE WHEN has_profile THEN 'Spring Bloom' ELSE 'Spring Day' END
+         WHEN month(requested_at) IN (6, 7, 8) THEN 'Summer Day'
+         WHEN month(requested_at) IN (9, 10, 11) THEN 'Autumn Colors' ELSE 'Winter Scene' END
+  ) AS theme
+FROM decoded"""
