@@ -157,3 +157,20 @@ SELECT request_id,
          WHEN month(requested_at) IN (9, 10, 11) THEN 'Autumn Colors' ELSE 'Winter Scene' END
   ) AS theme
 FROM decoded"""
+
+_THEMED = THEME_SUGGESTIONS_SQL.replace(
+    "SELECT r.request_id, r.user_id, r.theme, r.requested_at,", "SELECT r.request_id, r.user_id, r.theme, r.requested_at, r.aqi,", 1
+).replace("\nSELECT request_id,\n  coalesce(", ",\nthemed AS (\nSELECT request_id, aqi, city_clean, prefs,\n  coalesce(", 1)
+
+BASE_PROMPTS_SQL = _THEMED + f"""
+),
+leveled AS (
+  SELECT *, {_level('aqi')} AS level FROM themed
+  WHERE city_clean IS NOT NULL AND city_clean <> '' AND aqi IS NOT NULL AND NOT isnan(aqi)
+)
+SELECT request_id,
+  printf('Poster of %s, theme %s, air quality index %.1f (%s).', city_clean, theme, aqi, level) || ' ' ||
+  CASE level WHEN 'Good' THEN 'Clear bright sky.' WHEN 'Moderate' THEN 'Faint haze, soft light.'
+             WHEN 'Unhealthy for Sensitive Groups' THEN 'Grey-blue haze.' WHEN 'Unhealthy' THEN 'Grey smog, muted colours.'
+             WHEN 'Very Unhealthy' THEN 'Thick brown smog, dim light.' ELSE 'Dark heavy smog.' END AS prompt
+FROM leveled"""

@@ -92,6 +92,7 @@ PAIRS = {
     "poster_request_profiles": (posters.poster_request_profiles, posters_sql.POSTER_REQUEST_PROFILES_SQL),
     "city_preferences": (posters.city_preferences, posters_sql.CITY_PREFERENCES_SQL),
     "theme_suggestions": (posters.theme_suggestions, posters_sql.THEME_SUGGESTIONS_SQL),
+    "base_prompts": (posters.base_prompts, posters_sql.BASE_PROMPTS_SQL),
 }
 
 AT_SCALE = ["daily_aqi", "rolling_hourly_means", "station_monitor_bridge", "nowcast_pm",
