@@ -47,9 +47,13 @@ def daily_features_from_grid(grid: DataFrame, min_values: dict | None = None) ->
         F.max(F.when(param == F.lit(p), F.col("_m_{}_{}".format(*frames[c])))).alias(c)
         for c, p, _n, _m in FEATURE_WINDOWS
     ]
-    return means.groupBy("location_id", "date").agg(*aggs)
+    return means.groupBy("location_id", "date").agg(*aggs, F.count(F.lit(1)).alias("_rows"))
 
 
-def daily_features(readings: DataFrame) -> DataFrame:
-    """Raw readings to the daily feature table (location_id, date, eight features)."""
-    return daily_features_from_grid(grid_for_features(readings)).select("location_id", "date", *schemas.DAILY_FEATURES)
+def daily_features(readings: DataFrame, with_row_count: bool = False) -> DataFrame:
+    """Raw readings to the daily feature table (location_id, date, eight features).
+
+    ``with_row_count`` keeps ``_rows``, the day's grid row count.
+    """
+    extra = ["_rows"] if with_row_count else []
+    return daily_features_from_grid(grid_for_features(readings)).select("location_id", "date", *schemas.DAILY_FEATURES, *extra)

@@ -32,7 +32,12 @@ def scored_days(readings: DataFrame, bridge: DataFrame | None = None) -> DataFra
     when a bridge is given."""
     if bridge is not None:
         readings = readings.join(bridge.select("location_id").distinct(), "location_id", "left_semi")
-    feats = features.daily_features(readings)
+    feats = features.daily_features(readings, with_row_count=True)
+    # The join on (location_id, date) makes Spark infer "date is not null" on
+    # this side; stating the day through the aggregate's row count keeps that
+    # filter above the aggregate, so the time text is not parsed a second time
+    # inside the readings scan.
+    feats = feats.withColumn("date", F.when(F.col("_rows") > 0, F.col("date"))).drop("_rows")
     return aqi_fn.score_features(feats)
 
 
