@@ -174,3 +174,54 @@ SELECT request_id,
              WHEN 'Unhealthy for Sensitive Groups' THEN 'Grey-blue haze.' WHEN 'Unhealthy' THEN 'Grey smog, muted colours.'
              WHEN 'Very Unhealthy' THEN 'Thick brown smog, dim light.' ELSE 'Dark heavy smog.' END AS prompt
 FROM leveled"""
+
+
+def _decoded(key: str) -> str:
+    v = f"map_extract(prefs, '{key}')[1]"
+    return (
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN NOT json_valid({v}) THEN {v} "
+        f"WHEN json_type({v}) = 'ARRAY' THEN coalesce(list_aggr(from_json({v}, '[\"VARCHAR\"]'), 'string_agg', ', '), '') "
+        f"WHEN json_type({v}) = 'VARCHAR' THEN {v}->>'$' ELSE {v} END"
+    )
+
+
+_SENTENCES = [
+    ("preferred_art_style", "The image should be in ", " style."),
+    ("preferred_colors", "Use a color palette featuring ", "."),
+    ("preferred_time_of_day", "The scene should depict ", "."),
+    ("preferred_weather", "Include ", " weather elements if appropriate for the AQI."),
+    ("preferred_landmarks", "Include recognizable landmarks such as ", " if appropriate."),
+]
+
+
+def _sentence(key: str, head: str, tail: str) -> str:
+    text = f"'{head}' || ({_decoded(key)}) || '{tail}'"
+    cond = f"map_extract(prefs, '{key}')[1] IS NOT NULL"
+    if key == "preferred_weather":
+        cond += " AND NOT contains(lower(base), 'rainy')"
+    return f"CASE WHEN {cond} THEN {text} END"
+
+
+_PROMPTED = BASE_PROMPTS_SQL.replace(
+    "SELECT request_id,\n  printf('Poster of", "SELECT request_id, prefs,\n  printf('Poster of", 1
+).replace("END AS prompt\nFROM leveled", "END AS base\nFROM leveled", 1)
+
+PERSONALISED_PROMPTS_SQL = "WITH bp AS (\n" + _PROMPTED + f"""
+),
+lines AS (
+  SELECT request_id, base, concat_ws(' ', {', '.join(_sentence(*x) for x in _SENTENCES)}) AS line FROM bp
+)
+SELECT request_id, CASE WHEN line = '' THEN base ELSE base || chr(10) || line END AS prompt FROM lines"""
+
+_OK = f"({_strip('r.city')} IS NOT NULL AND {_strip('r.city')} <> '' AND r.aqi IS NOT NULL AND NOT isnan(r.aqi))"
+
+POSTER_PROMPT_BATCH_SQL = f"""
+WITH pp AS (
+{PERSONALISED_PROMPTS_SQL}
+),
+th AS (
+{THEME_SUGGESTIONS_SQL}
+)
+SELECT r.request_id, CASE WHEN {_OK} THEN 'ok' ELSE 'invalid' END AS status, {_strip('r.city')} AS city_clean,
+       CASE WHEN {_OK} THEN th.theme END AS theme, CASE WHEN {_OK} THEN {_level('r.aqi')} END AS level, pp.prompt
+FROM poster_requests r LEFT JOIN th ON th.request_id = r.request_id LEFT JOIN pp ON pp.request_id = r.request_id"""

@@ -93,6 +93,8 @@ PAIRS = {
     "city_preferences": (posters.city_preferences, posters_sql.CITY_PREFERENCES_SQL),
     "theme_suggestions": (posters.theme_suggestions, posters_sql.THEME_SUGGESTIONS_SQL),
     "base_prompts": (posters.base_prompts, posters_sql.BASE_PROMPTS_SQL),
+    "personalised_prompts": (posters.personalised_prompts, posters_sql.PERSONALISED_PROMPTS_SQL),
+    "poster_prompt_batch": (posters.poster_prompt_batch, posters_sql.POSTER_PROMPT_BATCH_SQL),
 }
 
 AT_SCALE = ["daily_aqi", "rolling_hourly_means", "station_monitor_bridge", "nowcast_pm",
