@@ -138,3 +138,45 @@ last AS (
 SELECT station_id AS item_id, CAST(d.generate_series AS DATE) AS timestamp, NULL::DOUBLE AS target,
        r.temp, r.wdsp, r.pm25_24h, r.latitude, r.longitude
 FROM last, generate_series(DATE '2024-07-01', DATE '2024-07-03', INTERVAL 1 DAY) d"""
+
+BASELINE_SCORES_CTE = DEDUPE_CTE + """,
+truth AS (SELECT station_id, date, CAST(aqi AS DOUBLE) AS target, temp, wdsp FROM deduped WHERE aqi IS NOT NULL),
+preds AS (
+  SELECT 'persistence' AS model, t.target, p.target AS prediction
+  FROM truth t JOIN truth p ON p.station_id = t.station_id AND p.date = t.date - INTERVAL 1 DAY
+  UNION ALL
+  SELECT 'heuristic', target,
+    least(greatest(75.0 + (coalesce(temp, 25.0) - 20.0) - coalesce(wdsp, 5.0) / 2.0
+          + 15.0 * sin(2 * pi() * (dayofyear(date) - 172) / 365.0), 0.0), 500.0)
+  FROM truth
+),
+scores AS (
+  SELECT model, count(*) AS n, sqrt(avg((prediction - target) * (prediction - target))) AS rmse,
+         avg(abs(prediction - target)) AS mae, avg((prediction - target) * (prediction - target)) AS mse
+  FROM preds GROUP BY model
+)"""
+
+BASELINE_FORECAST_SCORES_SQL = BASELINE_SCORES_CTE + "\nSELECT model, n, rmse, mae, mse FROM scores"
+
+MODEL_LEADERBOARD_SQL = BASELINE_SCORES_CTE + """,
+board AS (SELECT 'aqi' AS target, model, rmse, CAST(row_number() OVER (ORDER BY rmse, model) AS INTEGER) AS rank FROM scores)
+SELECT target, model, rmse, rank, rank = 1 AS is_best, (SELECT model FROM board WHERE rank = 1) AS best_model FROM board"""
+
+FORECAST_INPUT_FRAME_SQL = CONTEXT_WINDOW_SQL.replace(
+    "SELECT g.station_id, g.date, s.latitude, s.longitude, s.elevation, i.temp, i.wdsp, i.pm25_24h, i.aqi\n"
+    "FROM days14 g LEFT JOIN inside i USING (station_id, date) LEFT JOIN statics s USING (station_id)",
+    """, hist AS (
+  SELECT g.station_id AS item_id, g.date AS timestamp, CAST(i.aqi AS DOUBLE) AS target, i.temp, i.wdsp, i.pm25_24h,
+         FALSE AS is_future
+  FROM days14 g LEFT JOIN inside i USING (station_id, date)
+),
+last AS (
+  SELECT station_id, arg_max(struct_pack(temp, wdsp, pm25_24h), date) AS r
+  FROM deduped WHERE date < DATE '2024-07-01' GROUP BY station_id
+)
+SELECT * FROM hist
+UNION ALL
+SELECT l.station_id, CAST(d.generate_series AS DATE), NULL::DOUBLE, l.r.temp, l.r.wdsp, l.r.pm25_24h, TRUE
+FROM last l, generate_series(DATE '2024-07-01', DATE '2024-07-03', INTERVAL 1 DAY) d
+WHERE l.station_id IN (SELECT item_id FROM hist)""",
+)

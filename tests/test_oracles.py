@@ -13,6 +13,7 @@ import pytest
 from airshed.plans import (
     air_quality,
     air_quality_sql,
+    forecasting,
     merged,
     merged_sql,
     posters,
@@ -31,6 +32,9 @@ PAIRS = {
     "aqi_trend": (air_quality.aqi_trend, air_quality_sql.AQI_TREND_SQL),
     "series_gap_fill": (merged.series_gap_fill, merged_sql.SERIES_GAP_FILL_SQL),
     "future_covariates": (merged.future_covariates, merged_sql.FUTURE_COVARIATES_SQL),
+    "forecast_input_frame": (merged.forecast_input_frame, merged_sql.FORECAST_INPUT_FRAME_SQL),
+    "baseline_forecast_scores": (forecasting.baseline_forecast_scores, merged_sql.BASELINE_FORECAST_SCORES_SQL),
+    "model_leaderboard": (forecasting.model_leaderboard, merged_sql.MODEL_LEADERBOARD_SQL),
     "hourly_grid_fill": (air_quality.hourly_grid_fill, air_quality_sql.HOURLY_GRID_FILL_SQL),
     "rolling_hourly_means": (air_quality.rolling_hourly_means, air_quality_sql.ROLLING_HOURLY_MEANS_SQL),
     "aq_daily_features": (air_quality.aq_daily_features, air_quality_sql.DAILY_FEATURES_SQL),
