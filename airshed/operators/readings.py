@@ -118,25 +118,25 @@ def nowcast_pm(hours: DataFrame, weighting: str = "oldest") -> DataFrame:
     the most weight; this is not the EPA NowCast, which favours the newest
     hour -- pass ``weighting="newest"`` for that.  Null before 12 slots exist
     or when fewer than 2 of the last 3 slots have a value.
+
+    The grid is continuous, so slot ``h - j`` is ``lag(value, j)``; the twelve
+    lags and the weighted sums are plain column arithmetic.
     """
     w = Window.partitionBy("location_id", "parameter").orderBy("slot")
-    frame = w.rowsBetween(-11, 0)
-    recent = w.rowsBetween(-2, 0)
-    slots = F.collect_list(F.struct(F.col("slot").alias("s"), F.col("value").alias("c"))).over(frame)
-    d = hours.withColumn("_slots", slots).withColumn("_recent", F.count("value").over(recent))
-    vals = F.filter(F.col("_slots"), lambda x: x["c"].isNotNull())
-    cmax = F.array_max(F.transform(vals, lambda x: x["c"]))
-    cmin = F.array_min(F.transform(vals, lambda x: x["c"]))
-    weight = F.when(cmax <= 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.5), F.lit(1.0) - (cmax - cmin) / cmax))
-    d = d.withColumn("_w", weight)
-
-    def index(x: Column) -> Column:
-        oldest = x["s"] - (F.col("slot") - F.lit(11))
-        return oldest if weighting == "oldest" else F.lit(11) - oldest
-
-    num = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.pow(F.col("_w"), index(x)) * x["c"])
-    den = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.pow(F.col("_w"), index(x)))
-    ok = (F.col("slot") >= 11) & (F.col("_recent") >= 2)
+    # c[i] is slot i of the 12, i = 0 the oldest (11 hours back).
+    c = [F.lag("value", 11 - i).over(w) if i < 11 else F.col("value") for i in range(12)]
+    d = hours.select("location_id", "parameter", "hour_start", "slot", *[x.alias(f"_c{i}") for i, x in enumerate(c)])
+    cs = [F.col(f"_c{i}") for i in range(12)]
+    cmax, cmin = F.greatest(*cs), F.least(*cs)
+    d = d.withColumn("_w", F.when(cmax <= 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.5), F.lit(1.0) - (cmax - cmin) / cmax)))
+    num, den = F.lit(0.0), F.lit(0.0)
+    for i, ci in enumerate(cs):
+        k = i if weighting == "oldest" else 11 - i
+        weight = F.pow(F.col("_w"), F.lit(float(k)))
+        num = num + F.when(ci.isNotNull(), weight * ci).otherwise(F.lit(0.0))
+        den = den + F.when(ci.isNotNull(), weight).otherwise(F.lit(0.0))
+    recent = sum((ci.isNotNull().cast("int") for ci in cs[9:]), F.lit(0))
+    ok = (F.col("slot") >= 11) & (recent >= 2)
     return d.withColumn("nowcast", F.when(ok, num / den)).select("location_id", "parameter", "hour_start", "nowcast")
 
 
