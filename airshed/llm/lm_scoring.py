@@ -153,7 +153,7 @@ def lm_scores(docs: DataFrame, training: Column, order: int = 2, prior: float =
     scored one by one; a null ``training`` is false.
     """
     chunks = 2 * partitions(docs.sparkSession)
-    buckets = chunks
+    buckets = -(-chunks // 4)  # every chunk writes to every bucket, so few of them keep those rows long
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"),
         F.col("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"),
