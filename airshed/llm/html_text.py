@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.text import raw_texts
-from airshed.session import cut_lineage
+from airshed.llm.text import raw_texts, stored
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 5  # on fewer pages a node says nothing about the site
@@ -155,8 +154,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     and empty pages, and pages of nothing but boilerplate, have an empty text.
     Pages without a host are taken as one site. Repeated rows stay repeated.
     """
-    parsed = cut_lineage(page_blocks(pages)).withColumn("host", host_of(F.col("url")))
-    marked = parsed.join(unimportant_nodes(parsed), "host", "left")
+    parsed = stored(page_blocks(pages)).withColumn("host", host_of(F.col("url")))
+    marked = parsed.join(stored(unimportant_nodes(parsed)), "host", "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("nodes", b["node"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return marked.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -7,10 +7,14 @@ only, so whole UTF-8 texts are handled as bytes without decoding them.
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.session import checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,3 +65,10 @@ def range_of(key: Column, edges: list) -> Column:
         return F.when(key >= F.lit(edges[mid]), search(mid, hi)).otherwise(search(lo, mid - 1))
 
     return search(0, max(0, len(edges) - 1)).cast("int")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that Spark knows its size and broadcasts it only if small."""
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
