@@ -15,72 +15,95 @@ groups' templates meet in one task. Words are compared as 16-bit hashes.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.text import raw_texts
-from airshed.session import cut_lineage
+from airshed.llm.text import partitions, raw_texts, stored
 
 DEPTH = 4
 SIMILARITY = 0.8
 SHORTEST = 3  # words; shorter lines are too plain to be boilerplate
 SALTS = 16
-VARIABLE = re.compile(rb"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
+VARIABLE = 0  # the hash that stands for a variable field
 
 
 class WordHashes(dict):
+    """16-bit hash of each word; words with a digit are variable fields."""
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 500_000:
             self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word) % 65535 + 1  # 0 stands for a variable field
+        self[word] = found = VARIABLE if re.search(rb"[0-9]", word) else xxhash.xxh64_intdigest(word) % 65535 + 1
         return found
 
 
 def template_lines(docs: DataFrame) -> DataFrame:
-    """``leaf``, ``words`` (hashes as bytes), ``doc_id`` and ``no`` of every line of ``SHORTEST`` words or more."""
+    """``leaf``, ``line`` (a hash), ``words`` (hashes as bytes), ``doc_id`` and ``no`` of every line of ``SHORTEST`` words or more."""
+    names = ["leaf", "line", "words", "doc_id", "no"]
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes({b"<*>": 0})
+        hashes, digest = WordHashes(), xxhash.xxh64_intdigest
         for b in batches:
-            leaves, words, ids, numbers = [], [], [], []
+            rows = []
             for doc_id, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))):
-                for no, line in enumerate(VARIABLE.sub(b"<*>", text.lower()).split(b"\n")):
+                for no, line in enumerate(text.lower().split(b"\n")):
                     found = line.split()
-                    if len(found) < SHORTEST:
-                        continue
-                    leaves.append(xxhash.xxh64_intdigest(b"%d %s" % (len(found), b" ".join(found[:DEPTH]))) - (1 << 63))
-                    words.append(np.fromiter(map(hashes.__getitem__, found), "<u2", len(found)).tobytes())
-                    ids.append(doc_id)
-                    numbers.append(no)
-            yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.int64()), pa.array(words, pa.binary()), pa.array(ids, pa.int64()), pa.array(numbers, pa.int32())], ["leaf", "words", "doc_id", "no"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(parsed, "leaf long, words binary, doc_id long, no int")
-
-
-def matched(rows: pd.DataFrame) -> pd.DataFrame:
-    """Give each line of one leaf its template: ``leaf``, ``line``, ``template`` (its first line) and ``words`` (of the template)."""
-    rows = rows.sort_values("line")
-    lines = np.frombuffer(b"".join(rows["words"]), "<u2").reshape(len(rows), -1)
-    known, of = np.empty_like(lines), np.empty(len(lines), np.int64)
-    n = 0
-    for i, line in enumerate(lines):
-        if n:
-            alike = (known[:n] == line).mean(axis=1)
+                    if len(found) >= SHORTEST:
+                        words = array("H", map(hashes.__getitem__, found)).tobytes()
+                        rows.append((digest(words[: 2 * DEPTH], len(found)) - (1 << 63), digest(words) - (1 << 63), words, doc_id, no))
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32()))], names)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(parsed, "leaf long, line long, words binary, doc_id long, no int")
+
+
+def matched(lines: list[bytes]) -> list[tuple[int, bytes]]:
+    """For each line of one leaf: the index of the first line of its template, and the template's words."""
+    rows = np.frombuffer(b"".join(lines), np.uint16).reshape(len(lines), -1)
+    known, first, of = np.empty_like(rows), [], []
+    for i, line in enumerate(rows):
+        if first:
+            alike = (known[: len(first)] == line).mean(axis=1)
             best = int(alike.argmax())
             if alike[best] >= SIMILARITY:
-                known[best][known[best] != line] = 0
-                of[i] = best
+                known[best][known[best] != line] = VARIABLE
+                of.append(best)
                 continue
-        known[n], of[i] = line, n
-        n += 1
-    first = rows["line"].to_numpy()[np.unique(of, return_index=True)[1]]
-    return pd.DataFrame({"leaf": rows["leaf"], "line": rows["line"], "template": first[of], "words": [known[k].tobytes() for k in of]})
+        known[len(first)] = line
+        of.append(len(first))
+        first.append(i)
+    return [(first[k], known[k].tobytes()) for k in of]
+
+
+def templates(lines: DataFrame, salts: int) -> DataFrame:
+    """``leaf``, ``line``, ``template`` (hash of its first line) and ``words`` (of the template), matched in ``salts`` groups of each leaf."""
+    salt = F.pmod("line", F.lit(salts)).cast("int").alias("salt")
+    dealt = lines.select("leaf", salt, "line", "words").repartition(partitions(lines.sparkSession), "leaf", "salt").sortWithinPartitions("leaf", "salt", "line")
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        found = []
+        for _, group in groupby(rows, key=lambda r: r[:2]):
+            group = list(group)
+            found += [(leaf, line, group[k][2], words) for (leaf, _, line, _), (k, words) in zip(group, matched([r[3] for r in group]))]
+            if len(found) >= 20_000:
+                yield made(found)
+                found = []
+        if found:
+            yield made(found)
+
+    def made(found: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["leaf", "line", "template", "words"])
+
+    return dealt.mapInArrow(grouped, "leaf long, line long, template long, words binary")
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -90,15 +113,15 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     only are kept. Rows that share an id count as one document. Documents without
     an id never keep a line that another document has.
     """
-    lines = cut_lineage(template_lines(docs)).withColumn("line", F.xxhash64("words"))
-    distinct = cut_lineage(lines.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("words").alias("words")))
-    crowded = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("leaf")
-    schema = "leaf long, line long, template long, words binary"
-    shared = distinct.join(crowded, "leaf", "left_semi").select("leaf", "line", "words")
-    near = cut_lineage(shared.groupBy("leaf", F.pmod("line", F.lit(SALTS)).alias("salt")).applyInPandas(matched, schema))
-    top = near.where("line = template").select("leaf", "line", "words").groupBy("leaf").applyInPandas(matched, schema)
+    lines = stored(template_lines(docs))
+    distinct = stored(lines.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+    # only where several lines from several documents share a leaf is there anything to match
+    leaves = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
+    crowded = stored(leaves.where("n > 1 AND a < b").select("leaf"))
+    near = stored(templates(lines.select("leaf", "line", "words").join(crowded, "leaf", "left_semi").dropDuplicates(["leaf", "line"]), SALTS))
+    top = templates(near.where("line = template").select("leaf", "line", "words"), 1)
     joined = near.select("leaf", "line", F.col("template").alias("near")).join(top.select("leaf", F.col("line").alias("near"), "template"), ["leaf", "near"])
-    placed = distinct.drop("words").join(joined.drop("near"), ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line"))
+    placed = distinct.join(joined.drop("near"), ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line"))
     recurring = placed.groupBy("leaf", "template").agg(F.min("first").alias("keeper"), F.max("last").alias("other")).where("keeper < other")
     dropped = placed.join(recurring, ["leaf", "template"]).select("leaf", "line", "keeper")
     gone = lines.join(dropped, ["leaf", "line"]).where("doc_id IS NULL OR doc_id != keeper").groupBy("doc_id").agg(F.collect_set("no").alias("gone"))
