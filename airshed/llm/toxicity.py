@@ -32,8 +32,9 @@ from airshed.llm.text import raw_texts
 SAMPLE = 6000  # labelled documents that the model is fitted on, at most
 THRESHOLDS = (1, 2, 3, 4, 5, 6)  # bytes that the toxic dictionary saves on a window
 ORDINARY_BYTES = 2000
-TOXIC_BYTES = (1000, 2000)  # sizes tried in training
-DEVIATIONS = (4.0, 5.0)  # how much more often a word must be toxic, in standard deviations
+TOXIC_BYTES = 2000
+DEVIATIONS = (5.0, 6.0)  # how much more often a word must be toxic, in standard deviations
+ORDERS = 4  # of the training samples; which words a dictionary holds depends on it
 TAIL = 40  # bytes of common text behind each window, as zstandard finds no match in a block's last bytes
 
 
@@ -122,11 +123,11 @@ def fit(texts: list[bytes], labels: list[int], width: int = 1) -> ToxicityModel
         words = text.lower().split()
         rest += [b" ".join(words[i : i + 8]) for i in range(0, len(words), 8)]
     best = (math.inf, None)
-    for least, size in product(DEVIATIONS, TOXIC_BYTES):
+    for least, order in product(DEVIATIONS, range(ORDERS)):
         toxic = [b" " + w + b" " for t, l in seen if l for w in t.lower().split() if odd[w] >= least]
-        Random(0).shuffle(toxic)  # training takes one segment from each stretch of samples
+        Random(order).shuffle(toxic)  # training takes one segment from each stretch of samples
         try:
-            pair = zstandard.train_dictionary(size, toxic, k=16, d=6).as_bytes(), zstandard.train_dictionary(ORDINARY_BYTES, rest, k=32, d=8).as_bytes()
+            pair = zstandard.train_dictionary(TOXIC_BYTES, toxic, k=16, d=6).as_bytes(), zstandard.train_dictionary(ORDINARY_BYTES, rest, k=32, d=8).as_bytes()
         except zstandard.ZstdError:  # too little text
             continue
         windows = Windows(*pair, width)
