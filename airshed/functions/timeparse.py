@@ -80,8 +80,8 @@ def file_day(file_name: Column | str) -> Column:
 
 
 def parse_request_date(text: Column | str) -> Column:
-    """A request date given as ``YYYY-MM-DD`` or ``YYYYMMDD`` (trimmed), else null."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    """A request date given as ``YYYY-MM-DD`` or ``YYYYMMDD`` (white space around it ignored), else null."""
+    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
     dashed = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     compact = F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))
     return F.coalesce(dashed, compact)

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airshed.operators.ordering import with_position
 from airshed.operators import series
 
 CALENDAR_FEATURES = ["dayofweek", "dayofyear"]
@@ -282,16 +283,17 @@ def blend(pred_a: DataFrame, pred_b: DataFrame, w: float) -> DataFrame:
 
 
 def permuted(rows: DataFrame, feature: str, seed: int, buckets: int = 64) -> DataFrame:
-    """``rows`` with one feature's values shuffled across rows by a fixed seed.
+    """``rows`` with one feature's values shuffled across all rows by a fixed seed.
 
-    Rows are spread over hash buckets; inside a bucket the values are moved to
-    the row of the same rank under a seeded random order, so no single task
-    holds all rows.
+    Rows and values are each numbered in a seeded random order of their own,
+    bucket by bucket, so that no task holds all rows; values go to the row with
+    their number.
     """
-    b = F.pmod(F.xxhash64(F.lit(seed), F.col("item_id"), F.col("timestamp")), F.lit(buckets))
-    keyed = rows.withColumn("_bucket", b)
-    by_key = Window.partitionBy("_bucket").orderBy("item_id", "timestamp")
-    by_rand = Window.partitionBy("_bucket").orderBy(F.xxhash64(F.lit(seed + 1), F.col("item_id"), F.col("timestamp")), "item_id", "timestamp")
-    left = keyed.withColumn("_r", F.row_number().over(by_key)).drop(feature)
-    right = keyed.select("_bucket", F.row_number().over(by_rand).alias("_r"), F.col(feature))
-    return left.join(right, ["_bucket", "_r"], "inner").drop("_bucket", "_r")
+
+    def numbered(df: DataFrame, salt: int) -> DataFrame:
+        draw = F.xxhash64(F.lit(salt), F.col("item_id"), F.col("timestamp"))
+        return with_position(df, [F.pmod(draw, F.lit(buckets))], [draw, F.col("item_id"), F.col("timestamp")], "_r")
+
+    left = numbered(rows.drop(feature), seed)
+    right = numbered(rows.select("item_id", "timestamp", feature), seed + 1).select("_r", feature)
+    return left.join(right, "_r").drop("_r")

@@ -63,7 +63,8 @@ def first_landings(batch: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows of each file's first landing: for files taken before, only rows of
     that same landing (its rows may span micro-batches); for new files, the
     rows with the file's smallest ``landed_at`` in the batch."""
-    m = manifest.select("file_name", "first_landed")
+    # a file that spans several batches has an entry for each
+    m = manifest.groupBy("file_name").agg(F.min("first_landed").alias("first_landed"))
     j = batch.join(m, "file_name", "left")
     first = F.coalesce(F.col("first_landed"), F.min("landed_at").over(Window.partitionBy("file_name")))
     return j.withColumn("_first", first).filter(F.col("landed_at") == F.col("_first")).drop("first_landed", "_first")
