@@ -2,58 +2,51 @@
 
 Models
 ------
-- ``tabular``: one MLlib regression across all stations (a random forest
-  by default) on static position, yesterday's weather and pollutant
-  features and the target day's calendar.  Nulls are imputed with training
-  means; features null throughout training are dropped.
+- ``tabular``: one ridge regression across all stations on position,
+  yesterday's weather and pollutant features and the target day's calendar.
+  Nulls are filled with training means; features null throughout get no weight.
 - ``arima``: one autoregressive model per station, AR(p) with intercept and
   p chosen by AIC, fitted with NumPy inside ``applyInPandas`` (one station's
   daily series per group, bounded by the calendar span).  Narrower than a full
   ARIMA search: no moving-average or seasonal terms.
 - ``ensemble``: a convex blend of the two, with the weight fitted by least
-  squares on each station's validation day (the day before its hold-out).
+  squares on the stations' validation days (the day before each hold-out).
 
 Leakage
 -------
-A forecast for day ``T`` only uses rows dated before ``T``.  The tabular model
-is trained in a few cohorts: cohort ``k`` sees the rows before cut-off
-``c_k``, and a held-out day ``T`` is scored by the latest cohort with
-``c_k <= T``.  Features are yesterday's values, so a row dated ``T`` is never
-an input to its own forecast.
+A forecast for day ``T`` only uses rows dated before ``T``, of any station.
+A regression needs only sums of products, so these are taken by day and added
+up in day order: there is one tabular model for every day, which has seen all
+rows up to that day and none after it.  Blend weights are running sums too.
 """
 
 from __future__ import annotations
 
-import datetime
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.operators.ordering import with_position
 from airshed.operators import series
 
-CALENDAR_FEATURES = ["dayofweek", "dayofyear"]
+RIDGE = 10.0
+LAGS = 14  # days of history that a forecast may read
 
 
-def training_frame(deduped: DataFrame) -> DataFrame:
+def training_frame(deduped: DataFrame, target: str = "aqi") -> DataFrame:
     """Panel rows with a target, dynamic features lagged to the previous calendar day.
 
     ``deduped`` has one row per (station_id, date).  The lag is taken over all
     its rows, so yesterday's weather counts even when yesterday had no AQI.
     """
-    p = series.panel(deduped)
-    lagged = series.lag_by_day(p, series.DYNAMIC_FEATURES)
-    cal = lagged.withColumn("dayofweek", F.weekday("timestamp").cast("double")).withColumn(
-        "dayofyear", F.dayofyear("timestamp").cast("double")
-    )
-    return cal.filter(F.col("target").isNotNull())
+    lagged = series.lag_by_day(series.panel(deduped, target=target), series.DYNAMIC_FEATURES)
+    return lagged.filter(F.col("target").isNotNull())
 
 
 def mark_holdout(frame: DataFrame, horizon: int = 1) -> DataFrame:
@@ -70,91 +63,120 @@ def mark_holdout(frame: DataFrame, horizon: int = 1) -> DataFrame:
     )
 
 
-def usable_features(train: DataFrame, candidates: list[str]) -> list[str]:
-    """Features with at least one value in the training rows (one small aggregate)."""
-    counts = train.agg(*[F.count(F.col(c)).alias(c) for c in candidates]).first().asDict()
+def usable_features(rows: DataFrame, candidates: list[str]) -> list[str]:
+    """Features with at least one value in ``rows`` (one small aggregate)."""
+    counts = rows.agg(*[F.count(F.col(c)).alias(c) for c in candidates]).first().asDict()
     return [c for c in candidates if counts[c] > 0]
 
 
-def tabular_pipeline(features: list[str], learner: str = "forest", seed: int = 7) -> Pipeline:
-    """Mean imputation (fitted on the training rows), assembly and a regressor.
+# --------------------------------------------------------------- tabular ----
+
+CALENDAR_TERMS = 9  # constant, six weekdays, yearly sine and cosine
+
+
+def finite(c: Column) -> Column:
+    """The value as a double; null where it is missing, NaN or infinite."""
+    x = c.cast("double")
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
+def regressors(features: list[str]) -> Column:
+    """Calendar terms of ``timestamp``, the features with 0 for nulls, then 1 or 0 for known or null."""
+    year = F.dayofyear("timestamp") * F.lit(2 * math.pi / 365.25)
+    days = [(F.weekday("timestamp") == d).cast("double") for d in range(1, 7)]
+    values = [finite(F.col(c)) for c in features]
+    return F.array(
+        F.lit(1.0), *days, F.sin(year), F.cos(year),
+        *[F.coalesce(v, F.lit(0.0)) for v in values], *[v.isNotNull().cast("double") for v in values],
+    )
+
+
+def solve_ridge(g: np.ndarray, ridge: float) -> np.ndarray:
+    """Weights of the regressors from the products of (regressors, target) summed over rows.
 
-    ``forest`` (default) grows all trees of a random forest level by level in
-    one pass per level; ``gbt`` boosts trees one after another; ``linear`` is a
-    ridge regression.
+    Nulls count as the feature's mean over the same rows; features are scaled to unit variance.
     """
-    imputed = [f"{c}__imp" for c in features]
-    imputer = Imputer(inputCols=features, outputCols=imputed, strategy="mean")
-    assembler = VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep")
-    common = {"featuresCol": "features", "labelCol": "target", "predictionCol": "prediction"}
-    if learner == "linear":
-        model = LinearRegression(regParam=0.1, **common)
-    elif learner == "gbt":
-        model = GBTRegressor(maxIter=30, maxDepth=4, stepSize=0.2, seed=seed, **common)
-    else:
-        model = RandomForestRegressor(numTrees=60, maxDepth=8, minInstancesPerNode=2, subsamplingRate=0.8, seed=seed, **common)
-    return Pipeline(stages=[imputer, assembler, model])
-
-
-def cohort_cutoffs(targets: DataFrame, k: int) -> list:
-    """Up to ``k`` cut-off dates taken at quantiles of the days to be forecast.
-
-    The earliest day is always a cut-off, so every day has a cohort.  Only the
-    ``k`` dates reach the driver.
+    k = (len(g) - 1 - CALENDAR_TERMS) // 2
+    value = np.arange(k) + CALENDAR_TERMS
+    known = value + k
+    mean = g[0, value] / np.maximum(g[0, known], 1)
+    fill = np.eye(len(g) - 1, CALENDAR_TERMS + k)
+    fill[0, value] = mean
+    fill[known, value] = -mean
+    n, products, with_target = g[0, 0], fill.T @ g[:-1, :-1] @ fill, fill.T @ g[:-1, -1]
+    centre = products[0] / n
+    cov = products / n - np.outer(centre, centre)
+    scale = np.sqrt(np.maximum(np.diag(cov), 0))
+    used = np.flatnonzero(scale > 1e-5 * np.abs(centre) + 1e-9)
+    s = scale[used]
+    beta = np.zeros(len(centre))
+    target = g[0, -1] / n
+    beta[used] = np.linalg.solve(cov[np.ix_(used, used)] / np.outer(s, s) + ridge / n * np.eye(len(used)), (with_target[used] / n - centre[used] * target) / s) / s
+    beta[0] = target - centre @ beta
+    return fill @ beta
+
+
+def fit_tabular(rows: DataFrame, features: list[str], ridge: float = RIDGE) -> DataFrame:
+    """One model for every day with rows, fitted on all rows up to and on that day.
+
+    Returns ``timestamp`` (the last day seen), ``n_rows``, ``weights`` of the
+    regressors and the ``low``est and ``high``est target seen.  A day's rows
+    (one per station) are summed in one task each; the sums, one row a day,
+    then pass through one task in day order.
     """
-    distinct = targets.select("timestamp").distinct()
-    qs = [i / k for i in range(k)]
-    days = distinct.select(F.percentile_approx(F.datediff("timestamp", F.lit("1970-01-01")), qs, 1000).alias("q")).first()["q"]
-    first = distinct.agg(F.min("timestamp")).first()[0]
-    if first is None:
-        return []
-    epoch = datetime.date(1970, 1, 1)
-    cut = sorted({epoch + datetime.timedelta(days=int(d)) for d in (days or []) if d is not None} | {first})
-    return [c for c in cut if c >= first]
-
-
-def fit_tabular_cohorts(train_rows: DataFrame, targets: DataFrame, features: list[str], k: int = 2,
-                        learner: str = "forest") -> tuple[list[tuple], DataFrame]:
-    """Fit one pipeline per cut-off on rows before it and predict each target row
-    with the latest cohort whose cut-off is on or before its day.
-
-    Returns ``[(cutoff, PipelineModel)]`` and predictions
-    ``item_id, timestamp, prediction``.
+    size = CALENDAR_TERMS + 2 * len(features) + 1
+    upper = np.triu_indices(size)
+
+    def summed(day: pa.Table) -> pa.Table:
+        day = day.sort_by("item_id")  # so that sums repeat to the last bit
+        u = np.array(day["u"].to_pylist(), dtype=float)
+        low, high = u[:, -1].min(), u[:, -1].max()
+        return pa.table({"timestamp": day["timestamp"][:1], "sums": pa.array([(u.T @ u)[upper].tolist()], pa.list_(pa.float64())), "low": [low], "high": [high]})
+
+    def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, low, high = np.zeros((size, size)), math.inf, -math.inf
+        for b in batches:
+            out = []
+            for day, sums, lo, hi in zip(*b.columns):
+                total[upper] += sums.values.to_numpy()
+                low, high = min(low, lo.as_py()), max(high, hi.as_py())
+                g = np.triu(total) + np.triu(total, 1).T
+                out.append((day.as_py(), int(g[0, 0]), solve_ridge(g, ridge).tolist(), low, high))
+            if out:
+                types = (pa.date32(), pa.int64(), pa.list_(pa.float64()), pa.float64(), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["timestamp", "n_rows", "weights", "low", "high"])
+
+    u = F.concat(regressors(features), F.array(F.col("target").cast("double"))).alias("u")
+    by_day = rows.filter(finite(F.col("target")).isNotNull()).select("item_id", "timestamp", u).groupBy("timestamp")
+    sums = by_day.applyInArrow(summed, "timestamp date, sums array<double>, low double, high double")
+    return sums.repartition(1).sortWithinPartitions("timestamp").mapInArrow(solved, "timestamp date, n_rows long, weights array<double>, low double, high double")
+
+
+def known_before(days: DataFrame, facts: DataFrame, **values: Column) -> DataFrame:
+    """For each ``timestamp`` of ``days``: aggregates over the ``facts`` dated before it.
+
+    ``facts`` has one row a day, so the window holds no more rows than the calendar.
     """
-    models = []
-    for cut in cohort_cutoffs(targets, k):
-        rows = train_rows.filter(F.col("timestamp") < F.lit(cut))
-        if rows.limit(1).count() == 0:
-            continue
-        feats = usable_features(rows, features)
-        if not feats:
-            continue
-        models.append((cut, tabular_pipeline(feats, learner).fit(rows), feats))
-    return models, predict_cohorts(models, targets)
-
-
-def predict_cohorts(models: list[tuple], rows: DataFrame, serve_earlier: bool = False) -> DataFrame:
-    """Route each row to the latest cohort model whose cut-off is on or before its day.
-
-    With ``serve_earlier`` (serving, not evaluation), days before the first
-    cut-off go to the first cohort instead of getting no forecast.
+    earlier = Window.orderBy(F.unix_date("timestamp")).rangeBetween(Window.unboundedPreceding, -1)
+    asked = days.select("timestamp").distinct().withColumn("_asked", F.lit(True))
+    told = asked.join(facts, "timestamp", "full").select("timestamp", "_asked", *[v.over(earlier).alias(k) for k, v in values.items()])
+    return told.filter("_asked").drop("_asked")
+
+
+def predict_tabular(models: DataFrame, rows: DataFrame, features: list[str]) -> DataFrame:
+    """``item_id, timestamp, prediction`` by the last model that has seen only days before the row's.
+
+    Forecasts stay within the targets seen so far; null where no day came before.
     """
-    preds = None
-    cuts = [m[0] for m in models]
-    for i, (cut, model, _feats) in enumerate(models):
-        sel = rows if (serve_earlier and i == 0) else rows.filter(F.col("timestamp") >= F.lit(cut))
-        if i + 1 < len(cuts):
-            sel = sel.filter(F.col("timestamp") < F.lit(cuts[i + 1]))
-        p = model.transform(sel).select("item_id", "timestamp", F.col("prediction").cast("double").alias("prediction"))
-        preds = p if preds is None else preds.unionByName(p)
-    if preds is None:
-        preds = rows.sparkSession.createDataFrame([], "item_id string, timestamp date, prediction double")
-    return preds
+    names = ("weights", "low", "high")
+    model = known_before(rows, models, **{c: F.last(c, ignorenulls=True) for c in names})
+    total = F.aggregate(F.zip_with("weights", regressors(features), lambda w, x: w * x), F.lit(0.0), lambda a, x: a + x)
+    value = F.when(F.col("weights").isNotNull(), F.greatest("low", F.least("high", total)))
+    return rows.join(model, "timestamp").select("item_id", "timestamp", value.alias("prediction"))
 
 
 # ---------------------------------------------------------------- AR(p) ----
 
-AR_MAX_P = 3
 AR_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.StringType()),
@@ -163,36 +185,33 @@ AR_SCHEMA = T.StructType(
         T.StructField("coefs", T.ArrayType(T.DoubleType())),
         T.StructField("last_values", T.ArrayType(T.DoubleType())),
         T.StructField("n_obs", T.IntegerType()),
+        T.StructField("trained_until", T.DateType()),
     ]
 )
 
 
-def _fit_ar(y: np.ndarray, max_p: int) -> tuple[int, float, np.ndarray]:
-    """Least-squares AR(p) with intercept, p in 0..max_p chosen by AIC."""
+def _fit_ar(y: np.ndarray, max_p: int = LAGS) -> tuple[int, float, np.ndarray]:
+    """Least-squares AR(p) with intercept.  All orders that the series is long
+    enough for, up to ``max_p``, are compared by AIC on the same rows; the best
+    is then fitted on all rows that it can use."""
     n = len(y)
-    best = (0, float(np.mean(y)) if n else 0.0, np.zeros(0))
-    if n == 0:
-        return best
-    resid0 = y - y.mean()
-    best_aic = n * math.log(max(float(resid0 @ resid0) / n, 1e-12)) + 2 * 1
-    for p in range(1, max_p + 1):
-        if n - p < p + 3:
-            break
-        X = np.column_stack([np.ones(n - p)] + [y[p - k - 1:n - k - 1] for k in range(p)])
-        target = y[p:]
-        beta, *_ = np.linalg.lstsq(X, target, rcond=None)
-        r = target - X @ beta
-        m = len(target)
-        aic = m * math.log(max(float(r @ r) / m, 1e-12)) + 2 * (p + 1)
-        if aic < best_aic:
-            best_aic, best = aic, (p, float(beta[0]), beta[1:].astype(float))
-    return best
-
-
-def fit_ar_groups(history: DataFrame, max_p: int = AR_MAX_P) -> DataFrame:
+
+    def fit(p: int, start: int) -> tuple[np.ndarray, float]:
+        x = np.column_stack([np.ones(n - start)] + [y[start - k - 1:n - k - 1] for k in range(p)])
+        beta, *_ = np.linalg.lstsq(x, y[start:], rcond=None)
+        r = y[start:] - x @ beta
+        return beta, len(r) * math.log(max(float(r @ r) / len(r), 1e-12)) + 2 * (p + 1)
+
+    top = max(0, min(max_p, (n - 3) // 3))
+    p = min(range(top + 1), key=lambda p: fit(p, top)[1])
+    beta, _ = fit(p, p)
+    return p, float(beta[0]), beta[1:].astype(float)
+
+
+def fit_ar_groups(history: DataFrame, max_p: int = LAGS) -> DataFrame:
     """Per item AR(p) fit on ``item_id, timestamp, target`` rows (one station per group).
 
-    Returns the coefficients and the item's last ``max_p`` targets, newest last.
+    Returns the coefficients, the item's last ``max_p`` targets, newest last, and its last day.
     """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -207,28 +226,30 @@ def fit_ar_groups(history: DataFrame, max_p: int = AR_MAX_P) -> DataFrame:
                 "coefs": [list(map(float, phi))],
                 "last_values": [list(map(float, y[-max_p:]))],
                 "n_obs": [int(len(y))],
+                "trained_until": [pdf["timestamp"].iloc[-1]],
             }
         )
 
-    return history.select("item_id", "timestamp", "target").groupBy("item_id").applyInPandas(fit, AR_SCHEMA)
+    known = history.filter(finite(F.col("target")).isNotNull())
+    return known.select("item_id", "timestamp", "target").groupBy("item_id").applyInPandas(fit, AR_SCHEMA)
 
 
-def ar_forecast(coefs: DataFrame, recent: str = "last_values") -> F.Column:
+def ar_forecast(recent: str = "last_values") -> Column:
     """One-step AR forecast ``c + sum_k phi_k * y_{t-k}`` from an array of recent
-    values (newest last) as a Column expression."""
+    values (newest last); null where a value that the model needs is missing."""
     vals = F.reverse(F.col(recent))
-    terms = F.transform(F.col("coefs"), lambda phi, k: phi * F.coalesce(F.get(vals, k), F.lit(0.0)))
+    terms = F.transform(F.col("coefs"), lambda phi, k: phi * F.get(vals, k))
     return F.col("intercept") + F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)
 
 
-def fit_arima(train_rows: DataFrame, targets: DataFrame, max_p: int = AR_MAX_P) -> tuple[DataFrame, DataFrame]:
+def fit_arima(train_rows: DataFrame, targets: DataFrame, max_p: int = LAGS) -> tuple[DataFrame, DataFrame]:
     """Per-station AR fits on each station's rows before its target day, and the
     one-step forecasts ``item_id, timestamp, prediction`` for the targets."""
     first_target = targets.groupBy("item_id").agg(F.min("timestamp").alias("_t"))
     hist = train_rows.join(first_target, "item_id", "inner").filter(F.col("timestamp") < F.col("_t")).drop("_t")
     coefs = fit_ar_groups(hist, max_p)
     preds = targets.select("item_id", "timestamp").join(coefs, "item_id", "inner").select(
-        "item_id", "timestamp", ar_forecast(coefs).alias("prediction")
+        "item_id", "timestamp", ar_forecast().alias("prediction")
     )
     return coefs, preds
 
@@ -254,32 +275,27 @@ def leaderboard(scored: DataFrame, group: list[str] | None = None) -> DataFrame:
     return ranked.join(best, group, "left") if group else ranked.crossJoin(best)
 
 
-def blend_weight(pred_a: DataFrame, pred_b: DataFrame, truth: DataFrame) -> float:
-    """Least-squares weight ``w`` of model a in ``w * a + (1 - w) * b``, clipped to
-    [0, 1].  Only three sums reach the driver."""
+def blend_sums(pred_a: DataFrame, pred_b: DataFrame, truth: DataFrame) -> DataFrame:
+    """By day, the two sums that the least-squares weight of model a in ``w * a + (1 - w) * b`` needs."""
     j = (
         pred_a.withColumnRenamed("prediction", "_a")
         .join(pred_b.withColumnRenamed("prediction", "_b"), ["item_id", "timestamp"])
         .join(truth.select("item_id", "timestamp", "target"), ["item_id", "timestamp"])
     )
     d = F.col("_a") - F.col("_b")
-    r = F.col("target") - F.col("_b")
-    row = j.agg(F.sum(d * r).alias("dr"), F.sum(d * d).alias("dd")).first()
-    if row is None or not row["dd"]:
-        return 0.5
-    return float(min(1.0, max(0.0, row["dr"] / row["dd"])))
-
-
-def blend(pred_a: DataFrame, pred_b: DataFrame, w: float) -> DataFrame:
-    a = pred_a.withColumnRenamed("prediction", "_a")
-    b = pred_b.withColumnRenamed("prediction", "_b")
-    j = a.join(b, ["item_id", "timestamp"], "full")
-    value = (
-        F.when(F.col("_a").isNull(), F.col("_b"))
-        .when(F.col("_b").isNull(), F.col("_a"))
-        .otherwise(F.lit(w) * F.col("_a") + F.lit(1.0 - w) * F.col("_b"))
-    )
-    return j.select("item_id", "timestamp", value.alias("prediction"))
+    return j.groupBy("timestamp").agg(F.sum(d * (F.col("target") - F.col("_b"))).alias("dr"), F.sum(d * d).alias("dd"))
+
+
+def blend(pred_a: DataFrame, pred_b: DataFrame, sums: DataFrame) -> DataFrame:
+    """``item_id, timestamp, prediction, weight``: the blend, with the weight of model a
+    from the days before each forecast, within 0 to 1, and 0.5 where there are none.
+    Where one model has no forecast, the other's counts."""
+    both = pred_a.withColumnRenamed("prediction", "_a").join(pred_b.withColumnRenamed("prediction", "_b"), ["item_id", "timestamp"], "full")
+    told = known_before(both, sums, dr=F.sum("dr"), dd=F.sum("dd"))
+    ratio = F.when(F.col("dd") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("dr") / F.col("dd")))).otherwise(0.5)
+    j = both.join(told.select("timestamp", ratio.alias("weight")), "timestamp")
+    value = F.coalesce(F.col("weight") * F.col("_a") + (1 - F.col("weight")) * F.col("_b"), "_a", "_b")
+    return j.select("item_id", "timestamp", value.alias("prediction"), "weight")
 
 
 def permuted(rows: DataFrame, feature: str, seed: int, buckets: int = 64) -> DataFrame:

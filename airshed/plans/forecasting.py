@@ -1,18 +1,19 @@
 """Forecasting jobs: training and scoring, baselines, leaderboard, importance,
 model bundles, batch forecasts and city reports.
 
-The prepared series is checkpointed once per job (it is read by several model
-fits), which also cuts the long lineage back to the raw readings.
+The prepared series and the fitted models are checkpointed once per training
+(several forecasts read them), which also cuts the long lineage back to the raw
+readings.  Training publishes a bundle; the serving jobs load the newest one of
+their data folder and train only where there is none.
 """
 
 from __future__ import annotations
 
 import datetime
-import json
 import os
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,80 +25,69 @@ from airshed.sources import tables
 
 TARGET = "aqi"
 HORIZON = 1
-CONTEXT_DAYS = 14
-COHORTS = 2
-MODEL_FEATURES = series.MODEL_FEATURES + forecast.CALENDAR_FEATURES
+CONTEXT_DAYS = forecast.LAGS
+FEATURES = series.MODEL_FEATURES
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Training frame with hold-out marks, checkpointed."""
     use_utc(spark)
     deduped = merged_jobs.merged_dedupe(spark, data_dir)
-    frame = forecast.mark_holdout(forecast.training_frame(deduped), HORIZON)
-    return cut_lineage(frame)
-
-
-def _train_and_score(frame: DataFrame, learner: str = "forest") -> dict:
-    """Fit tabular, AR and ensemble models leak-free and score them on the hold-out."""
-    train = frame.filter(~F.col("is_holdout"))
-    scored_items = frame.filter(F.col("is_holdout") & (F.col("n_item") >= 2))
-    fit_rows = train.filter(~F.col("is_valid"))
-    valid = frame.filter(F.col("is_valid"))
-
-    # Validation forecasts (each station's day before its hold-out) fit the blend weight.
-    _vm, tab_valid = forecast.fit_tabular_cohorts(fit_rows, valid, MODEL_FEATURES, COHORTS, learner)
-    _vc, ar_valid = forecast.fit_arima(fit_rows, valid)
-    weight = forecast.blend_weight(tab_valid, ar_valid, valid)
-
-    tab_models, tab_pred = forecast.fit_tabular_cohorts(train, scored_items, MODEL_FEATURES, COHORTS, learner)
-    ar_coefs, ar_pred = forecast.fit_arima(train, scored_items)
-    ens_pred = forecast.blend(tab_pred, ar_pred, weight)
-    preds = (
-        tab_pred.withColumn("model", F.lit("tabular"))
-        .unionByName(ar_pred.withColumn("model", F.lit("arima")))
-        .unionByName(ens_pred.withColumn("model", F.lit("ensemble")))
-    )
-    board = forecast.leaderboard(forecast.scores(preds, scored_items))
+    return cut_lineage(forecast.mark_holdout(forecast.training_frame(deduped, target), HORIZON))
+
+
+def train(frame: DataFrame, ridge: float = forecast.RIDGE, max_order: int = forecast.LAGS) -> dict[str, DataFrame]:
+    """Fit the tabular, AR and ensemble models and score them on each station's last day.
+
+    ``tabular``, ``blend`` and ``stations`` are the models; ``predictions`` and
+    ``scores`` are those of the hold-out.
+    """
+    held_out, valid = frame.filter("is_holdout AND n_item >= 2"), frame.filter("is_valid")
+    tabular = cut_lineage(forecast.fit_tabular(frame, FEATURES, ridge))
+    _, ar_valid = forecast.fit_arima(frame, valid, max_order)
+    blend = cut_lineage(forecast.blend_sums(forecast.predict_tabular(tabular, valid, FEATURES), ar_valid, valid))
+    by_table = forecast.predict_tabular(tabular, held_out, FEATURES).filter("prediction IS NOT NULL")
+    _, by_station = forecast.fit_arima(frame, held_out, max_order)
+    by_model = {"tabular": by_table, "arima": by_station, "ensemble": forecast.blend(by_table, by_station, blend)}
+    predictions = None
+    for name, p in by_model.items():
+        weight = F.col("weight") if name == "ensemble" else F.lit(None).cast("double")
+        p = p.select(F.lit(name).alias("model"), "item_id", "timestamp", "prediction", weight.alias("weight"))
+        predictions = p if predictions is None else predictions.unionByName(p)
+    predictions = cut_lineage(predictions)
     return {
-        "tabular_models": tab_models,
-        "ar_coefs": ar_coefs,
-        "weight": weight,
-        "predictions": preds,
-        "holdout": scored_items,
-        "train": train,
-        "leaderboard": board,
+        "tabular": tabular,
+        "blend": blend,
+        "stations": forecast.fit_ar_groups(frame, max_order),
+        "predictions": predictions,
+        "scores": cut_lineage(forecast.leaderboard(forecast.scores(predictions, held_out))),
     }
 
 
 def aqi_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train next-day AQI models, score them on each station's last day, rank them."""
-    result = _train_and_score(prepared(spark, data_dir))
-    return result["leaderboard"].select("model", "n", "rmse", "mae", "mse", "rank", "is_best")
+    """Train next-day AQI models, score them on each station's last day, rank and publish them."""
+    _, result = train_and_publish(spark, data_dir)
+    return result["scores"].select("model", "n", "rmse", "mae", "mse", "rank", "is_best")
 
 
 def tabular_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out next-day forecasts of the cross-station regression model."""
     frame = prepared(spark, data_dir)
-    train = frame.filter(~F.col("is_holdout"))
-    targets = frame.filter(F.col("is_holdout"))
-    _models, pred = forecast.fit_tabular_cohorts(train, targets, MODEL_FEATURES, COHORTS)
+    pred = forecast.predict_tabular(forecast.fit_tabular(frame, FEATURES), frame.filter("is_holdout"), FEATURES)
     return pred.filter(F.col("prediction").isNotNull())
 
 
 def station_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station AR(p) forecasts of each station's held-out day, with the chosen order."""
     frame = prepared(spark, data_dir)
-    coefs, pred = forecast.fit_arima(frame.filter(~F.col("is_holdout")), frame.filter(F.col("is_holdout")))
+    coefs, pred = forecast.fit_arima(frame, frame.filter("is_holdout"))
     return pred.join(coefs.select("item_id", "p", "n_obs"), "item_id", "left")
 
 
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend of the tabular and AR forecasts with a weight fitted on validation days."""
-    result = _train_and_score(prepared(spark, data_dir))
-    preds = result["predictions"]
-    ens = preds.filter(F.col("model") == "ensemble").select("item_id", "timestamp", "prediction")
-    w = result["weight"]
-    return ens.withColumn("weight_tabular", F.lit(w)).withColumn("weight_arima", F.lit(1.0 - w))
+    """Blend of the tabular and AR forecasts with weights fitted on earlier validation days."""
+    pred = train(prepared(spark, data_dir))["predictions"].filter("model = 'ensemble'")
+    return pred.select("item_id", "timestamp", "prediction", F.col("weight").alias("weight_tabular"), (1 - F.col("weight")).alias("weight_arima"))
 
 
 def baseline_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,116 +114,79 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """Rise in hold-out RMSE when one feature is shuffled across rows (fixed seed)."""
     frame = prepared(spark, data_dir)
-    train = frame.filter(~F.col("is_holdout"))
-    targets = frame.filter(F.col("is_holdout"))
-    models, base = forecast.fit_tabular_cohorts(train, targets, MODEL_FEATURES, COHORTS)
-    truth = targets.select("item_id", "timestamp", "target")
-    base_rmse = forecast.scores(base.withColumn("model", F.lit("base")), truth).select(F.col("rmse").alias("_base"))
-    used = set().union(*[set(m[2]) for m in models]) if models else set()
-    shuffled = None
-    for i, feat in enumerate(series.MODEL_FEATURES):
-        if feat not in used:
-            continue
-        p = forecast.predict_cohorts(models, forecast.permuted(targets, feat, seed + i)).withColumn("model", F.lit(feat))
-        shuffled = p if shuffled is None else shuffled.unionByName(p)
-    names = spark.createDataFrame([(f,) for f in series.MODEL_FEATURES], "feature string")
-    if shuffled is None:
-        return names.withColumn("importance", F.lit(0.0))
-    rmse = forecast.scores(shuffled, truth).select(F.col("model").alias("feature"), "rmse")
-    imp = rmse.crossJoin(base_rmse).select("feature", (F.col("rmse") - F.col("_base")).alias("importance"))
-    return names.join(imp, "feature", "left").select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
+    held_out = frame.filter("is_holdout")
+    models = cut_lineage(forecast.fit_tabular(frame, FEATURES))
+    tried = forecast.predict_tabular(models, held_out, FEATURES).withColumn("model", F.lit(""))
+    for i, feature in enumerate(forecast.usable_features(held_out, FEATURES)):
+        shuffled = forecast.predict_tabular(models, forecast.permuted(held_out, feature, seed + i), FEATURES)
+        tried = tried.unionByName(shuffled.withColumn("model", F.lit(feature)))
+    rmse = cut_lineage(forecast.scores(tried.filter("prediction IS NOT NULL"), held_out))
+    base = rmse.filter("model = ''").select(F.col("rmse").alias("_base"))
+    rise = rmse.crossJoin(base).select(F.col("model").alias("feature"), (F.col("rmse") - F.col("_base")).alias("importance"))
+    names = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return names.join(rise, "feature", "left").select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
 
 
 # ------------------------------------------------------------ bundles ----
 
-def model_root(spark: SparkSession) -> str:
-    """Folder for model bundles: ``airshed.model.dir`` if set, else under the checkpoint folder."""
-    configured = spark.conf.get("airshed.model.dir", None)
-    if configured:
-        return configured
-    return os.path.join(checkpoint_dir(spark), "airshed-models")
-
-
-def save_bundle(spark: SparkSession, result: dict, root: str, target: str = TARGET,
-                version: str | None = None) -> str:
-    """Save the fitted models with their metadata under ``root/target/version``."""
-    version = version or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S")
-    base = os.path.join(root, target, version)
-    cohorts = []
-    for i, (cut, model, feats) in enumerate(result["tabular_models"]):
-        path = os.path.join(base, f"tabular_{i}")
-        model.write().overwrite().save(path)
-        cohorts.append({"cutoff": cut.isoformat(), "path": path, "features": feats})
-    result["ar_coefs"].write.mode("overwrite").parquet(os.path.join(base, "arima"))
-    board = result["leaderboard"].select("model", "rmse", "mae", "mse", "rank").collect()
-    best = next((r["model"] for r in board if r["rank"] == 1), "tabular")
-    meta = {
-        "model_name": f"{target}_forecaster",
-        "version": version,
-        "target_col": target,
-        "created_at": datetime.datetime.now(datetime.timezone.utc).isoformat(),
-        "context_length": CONTEXT_DAYS,
-        "prediction_length": HORIZON,
-        "freq": "D",
-        "features": {"static": series.STATIC_FEATURES, "dynamic": series.DYNAMIC_FEATURES + forecast.CALENDAR_FEATURES},
-        "best_model": best,
-        "ensemble_weight_tabular": result["weight"],
-        "tabular_cohorts": cohorts,
-        "performance": {r["model"]: {"rmse": r["rmse"], "mae": r["mae"], "mse": r["mse"]} for r in board},
-    }
-    meta_df = spark.createDataFrame([(json.dumps(meta),)], "metadata string")
-    meta_df.coalesce(1).write.mode("overwrite").text(os.path.join(base, "metadata"))
-    return base
+BUNDLE_TABLES = ("tabular", "blend", "stations", "scores")
+CATALOGUE = "version string, target string, source string, horizon int, features array<string>, best string, folder string"
 
 
-def list_bundles(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
-    """``version, metadata`` of every saved bundle of ``target``."""
-    pattern = os.path.join(root, target, "*", "metadata")
-    raw = spark.read.text(pattern).withColumn("_path", F.col("_metadata.file_path"))
-    meta = F.from_json("value", "version string, best_model string, created_at string")
-    return raw.select(meta["version"].alias("version"), meta["best_model"].alias("best_model"), F.col("value").alias("metadata"))
-
+def model_root(spark: SparkSession) -> str:
+    """Folder for model bundles: ``airshed.model.dir`` if set, else under the checkpoint folder."""
+    return spark.conf.get("airshed.model.dir", None) or os.path.join(checkpoint_dir(spark), "airshed-models")
 
-def load_latest_bundle(spark: SparkSession, root: str, target: str = TARGET) -> dict:
-    """The newest bundle by version: metadata, tabular cohorts and AR coefficients."""
-    newest = list_bundles(spark, root, target).agg(F.max_by("metadata", "version").alias("m")).first()["m"]
-    meta = json.loads(newest)
-    base = os.path.join(root, target, meta["version"])
-    models = [
-        (datetime.date.fromisoformat(c["cutoff"]), PipelineModel.load(c["path"]), c["features"])
-        for c in meta["tabular_cohorts"]
-    ]
-    coefs = spark.read.parquet(os.path.join(base, "arima"))
-    return {"meta": meta, "tabular_models": models, "ar_coefs": coefs}
 
+def publish(spark: SparkSession, result: dict[str, DataFrame], source: str, root: str, target: str = TARGET) -> str:
+    """Write the models and scores as tables to a new folder, then enter it in the catalogue.
 
-def train_and_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[str, dict]:
-    result = _train_and_score(prepared(spark, data_dir))
-    root = root or model_root(spark)
-    return save_bundle(spark, result, root), result
+    A bundle counts only once it is in the catalogue, so a broken-off one is never served.
+    """
+    version = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S")
+    folder = f"{root}/bundles/{version}-{uuid.uuid4().hex}"
+    for name in BUNDLE_TABLES:
+        result[name].write.parquet(f"{folder}/{name}")
+    best = result["scores"].filter("is_best").first()
+    row = (version, target, source, HORIZON, FEATURES, best["model"] if best else "tabular", folder)
+    spark.createDataFrame([row], CATALOGUE).coalesce(1).write.mode("append").parquet(f"{root}/catalogue")
+    return folder
+
+
+def newest_bundle(spark: SparkSession, source: str, root: str, target: str = TARGET) -> dict | None:
+    """The newest bundle trained on ``source``: its catalogue entry and tables; None where there is none."""
+    try:
+        entries = spark.read.schema(CATALOGUE).parquet(f"{root}/catalogue")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    entry = entries.filter((F.col("source") == source) & (F.col("target") == target)).orderBy(F.desc("version"), F.desc("folder")).first()
+    return entry and entry.asDict() | {name: spark.read.parquet(f"{entry['folder']}/{name}") for name in BUNDLE_TABLES}
+
+
+def train_and_publish(spark: SparkSession, data_dir: str, root: str | None = None, target: str = TARGET, **settings) -> tuple[str, dict]:
+    """Train on any numeric column of the merged table, with its own settings of ``train``, and publish."""
+    result = train(prepared(spark, data_dir, target), **settings)
+    return publish(spark, result, data_dir, root or model_root(spark), target), result
+
+
+def served_bundle(spark: SparkSession, data_dir: str) -> dict:
+    """The newest published bundle of this data; trained now if none is published."""
+    root = model_root(spark)
+    found = newest_bundle(spark, data_dir, root)
+    if found is None:
+        train_and_publish(spark, data_dir, root)
+        found = newest_bundle(spark, data_dir, root)
+    return found
 
 
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save a versioned bundle, reload the newest and report its metadata."""
-    root = run_root(spark)
-    train_and_publish(spark, data_dir, root)
-    bundle = load_latest_bundle(spark, root)
-    meta = bundle["meta"]
-    rows = [
-        (meta["model_name"], meta["version"], meta["target_col"], meta["context_length"], meta["prediction_length"],
-         meta["freq"], meta["best_model"], model, float(perf["rmse"]) if perf["rmse"] is not None else None)
-        for model, perf in meta["performance"].items()
-    ]
-    return spark.createDataFrame(
-        rows,
-        "model_name string, version string, target_col string, context_length int, prediction_length int, "
-        "freq string, best_model string, model string, rmse double",
-    )
-
-
-def run_root(spark: SparkSession) -> str:
-    """A fresh bundle folder for one run under the model root."""
-    return os.path.join(model_root(spark), f"run-{uuid.uuid4().hex}")
+    """Train and publish a bundle, load the newest and report what it holds."""
+    train_and_publish(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir, model_root(spark))
+    about = [F.lit(bundle[c]).alias(c) for c in ("version", "target", "horizon")]
+    return bundle["scores"].select(*about, F.lit(len(bundle["features"])).alias("n_features"), "model", "n", "rmse", "mae", "rank", "is_best")
 
 
 # ---------------------------------------------------------------- serving ----
@@ -258,47 +211,42 @@ def serving_frame(deduped: DataFrame, origins: DataFrame, days: int = CONTEXT_DA
         F.col("origin").alias("timestamp"),
         *series.STATIC_FEATURES,
         *series.DYNAMIC_FEATURES,
-        F.weekday("origin").cast("double").alias("dayofweek"),
-        F.dayofyear("origin").cast("double").alias("dayofyear"),
         F.filter(F.transform("_hist", lambda s: s["target"]), lambda v: v.isNotNull()).alias("recent_targets"),
     )
     return rows
 
 
 def score_serving(bundle: dict, rows: DataFrame) -> DataFrame:
-    """Forecasts ``item_id, timestamp, mean`` from the bundle's best model."""
-    meta = bundle["meta"]
-    best = meta["best_model"]
-    tab = forecast.predict_cohorts(bundle["tabular_models"], rows, serve_earlier=True).withColumnRenamed("prediction", "_tab")
-    coefs = bundle["ar_coefs"].select("item_id", "intercept", "coefs")
-    ar = rows.select("item_id", "timestamp", "recent_targets").join(coefs, "item_id", "left").select(
-        "item_id", "timestamp", F.when(F.col("coefs").isNotNull(), forecast.ar_forecast(None, "recent_targets")).alias("_ar")
-    )
-    j = rows.select("item_id", "timestamp").join(tab, ["item_id", "timestamp"], "left").join(ar, ["item_id", "timestamp"], "left")
-    w = float(meta.get("ensemble_weight_tabular", 0.5))
-    if best == "arima":
-        mean = F.coalesce("_ar", "_tab")
-    elif best == "ensemble":
-        mean = F.when(F.col("_ar").isNull(), F.col("_tab")).when(F.col("_tab").isNull(), F.col("_ar")).otherwise(
-            F.lit(w) * F.col("_tab") + F.lit(1.0 - w) * F.col("_ar"))
+    """``item_id, timestamp, mean, status`` from the bundle's best model.
+
+    Each day is served by models that have seen only days before it.  Where the
+    best model has no forecast, the tabular one's counts; ``status`` is ``ok``,
+    or ``no_history`` (with a null ``mean``) where no training day came before.
+    """
+    tab = forecast.predict_tabular(bundle["tabular"], rows, bundle["features"])
+    fits = bundle["stations"].select("item_id", "intercept", "coefs", "trained_until")
+    ar = rows.select("item_id", "timestamp", "recent_targets").join(fits, "item_id").filter("trained_until < timestamp")
+    ar = ar.select("item_id", "timestamp", forecast.ar_forecast("recent_targets").alias("prediction"))
+    if bundle["best"] == "ensemble":
+        best = forecast.blend(tab, ar, bundle["blend"]).withColumnRenamed("prediction", "mean")
+    elif bundle["best"] == "arima":
+        best = tab.join(ar.withColumnRenamed("prediction", "_ar"), ["item_id", "timestamp"], "left").withColumn("mean", F.coalesce("_ar", "prediction"))
     else:
-        mean = F.coalesce("_tab", "_ar")
-    return j.select("item_id", "timestamp", mean.alias("mean"))
+        best = tab.withColumnRenamed("prediction", "mean")
+    return best.select("item_id", "timestamp", "mean", F.when(F.col("mean").isNull(), "no_history").otherwise("ok").alias("status"))
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecast for every station with recent data, from the newest bundle."""
-    root = run_root(spark)
-    train_and_publish(spark, data_dir, root)
-    bundle = load_latest_bundle(spark, root)
+    use_utc(spark)
+    bundle = served_bundle(spark, data_dir)
     deduped = cut_lineage(merged_jobs.merged_dedupe(spark, data_dir))
     scored = deduped.filter(F.col("aqi").isNotNull())
     origin = series.forecast_origin(scored).select(F.col("forecast_date").alias("origin"))
     recent = scored.crossJoin(F.broadcast(origin)).filter(
         (F.col("date") >= F.date_sub("origin", CONTEXT_DAYS)) & (F.col("date") < F.col("origin"))
     ).select("station_id", "origin").distinct()
-    rows = serving_frame(deduped, recent)
-    return score_serving(bundle, rows).filter(F.col("mean").isNotNull())
+    return score_serving(bundle, serving_frame(deduped, recent)).select("item_id", "timestamp", "mean")
 
 
 def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,9 +262,7 @@ def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(F.col("status") != "ok", F.col("status")).when(F.col("station_id").isNull(), F.lit("no_station")).otherwise(F.lit("ok"))
     j = j.withColumn("status", status)
 
-    root = run_root(spark)
-    train_and_publish(spark, data_dir, root)
-    bundle = load_latest_bundle(spark, root)
+    bundle = served_bundle(spark, data_dir)
     deduped = cut_lineage(merged_jobs.merged_dedupe(spark, data_dir))
     ok = j.filter(F.col("status") == "ok").select("station_id", F.col("date_parsed").alias("origin")).distinct()
     fc = score_serving(bundle, serving_frame(deduped, ok)).select(
