@@ -1,8 +1,9 @@
 """The merged table: daily weather joined with the daily AQI of paired monitors.
 
 Only readings of monitors that appear in the bridge are scored: a left-semi
-join on the bridge's monitor ids (a small, bounded set) prunes the readings
-before the hourly grid.  A station with several paired monitors repeats its
+join on the bridge's monitor ids prunes the readings before the hourly grid.
+The bridge is stored first: with its size known it is broadcast while small, so
+readings are not shuffled by monitor, where one monitor can hold many of them.  A station with several paired monitors repeats its
 weather day once per monitor, so (station_id, date) is not unique here;
 :func:`dedupe_most_complete` makes it so.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions import aqi as aqi_fn
 from airshed.operators import features, stations
+from airshed.session import stored
 
 MERGED_COLUMNS = (
     schemas.WEATHER_COLUMNS
@@ -31,7 +33,7 @@ def scored_days(readings: DataFrame, bridge: DataFrame | None = None) -> DataFra
     """Daily features, sub-indices, AQI and main pollutant, for bridged monitors only
     when a bridge is given."""
     if bridge is not None:
-        readings = readings.join(bridge.select("location_id").distinct(), "location_id", "left_semi")
+        readings = readings.join(bridge.select("location_id"), "location_id", "left_semi")
     feats = features.daily_features(readings, with_row_count=True)
     # The join on (location_id, date) makes Spark infer "date is not null" on
     # this side; stating the day through the aggregate's row count keeps that
@@ -52,7 +54,7 @@ def merge(weather: DataFrame, bridge: DataFrame, scored: DataFrame) -> DataFrame
 def merged_table(weather: DataFrame, monitors: DataFrame, readings: DataFrame,
                  radius_m: float = stations.BRIDGE_RADIUS_M, limit: int = stations.BRIDGE_LIMIT) -> DataFrame:
     """Both feeds to the merged weather and AQI table."""
-    b = stations.bridge(weather, monitors, radius_m, limit)
+    b = stored(stations.bridge(weather, monitors, radius_m, limit))
     return merge(weather, b, scored_days(readings, b))
 
 

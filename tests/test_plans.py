@@ -3,6 +3,8 @@ one exchange for the daily features."""
 
 from __future__ import annotations
 
+import re
+
 from airshed.plans import air_quality, merged, readings, sites
 
 
@@ -31,6 +33,12 @@ def test_merged_pipeline_is_native(spark, sf0001):
     assert "Python" not in p and "NestedLoop" not in p
 
 
+def test_merged_table_never_shuffles_by_monitor_alone(spark, sf0001):
+    p = plan(merged.weather_aq_merge(spark, sf0001))
+    assert re.search(r"BroadcastHashJoin \[location_id#\d+L?\], \[location_id#\d+L?\], LeftSemi", p)
+    assert not re.search(r"hashpartitioning\(location_id#\d+L?, \d+\)", p)
+
+
 def test_single_monitor_filter_is_pushed_down(spark, sf0001):
     df = readings.readings_scan(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
