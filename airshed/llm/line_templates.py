@@ -5,7 +5,8 @@ A line goes down the tree by its number of words and then by its first
 leaf and agree in ``SIMILARITY`` of their words share a template, in which the
 words that differ are variable too. Where a template recurs in several
 documents, its lines stay in the document with the smallest id and are dropped
-from the others.
+from the others. Lines of one or two words turn up in a few documents by chance,
+so they must recur in ``SHORT_DOCUMENTS``.
 
 Equal lines are counted together before they meet, so a very common line is one
 row. The lines of a leaf are first matched in ``SALTS`` groups, and only the
@@ -29,7 +30,8 @@ from airshed.llm.text import partitions, raw_texts, stored
 
 DEPTH = 4
 SIMILARITY = 0.8
-SHORTEST = 3  # words; shorter lines are too plain to be boilerplate
+SHORT = 3  # words; shorter lines are plain
+SHORT_DOCUMENTS = 5
 SALTS = 16
 VARIABLE = 0  # the hash that stands for a variable field
 
@@ -45,7 +47,11 @@ class WordHashes(dict):
 
 
 def template_lines(docs: DataFrame) -> DataFrame:
-    """``leaf``, ``line`` (a hash), ``words`` (hashes as bytes), ``doc_id`` and ``no`` of every line of ``SHORTEST`` words or more."""
+    """``leaf``, ``line`` (a hash), ``words`` (hashes as bytes), ``doc_id`` and ``no`` of every line that has a word.
+
+    A line under ``SHORT`` words has a leaf of its own and no ``words``: its hash
+    is that of its text, with variable fields only beside a word that is none.
+    """
     names = ["leaf", "line", "words", "doc_id", "no"]
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +61,12 @@ def template_lines(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))):
                 for no, line in enumerate(text.lower().split(b"\n")):
                     found = line.split()
-                    if len(found) >= SHORTEST:
+                    if 0 < len(found) < SHORT:
+                        fields = [hashes[w] == VARIABLE for w in found]
+                        said = found if all(fields) else [b"0" if f else w for f, w in zip(fields, found)]
+                        own = digest(b" ".join(said), len(found)) - (1 << 63)
+                        rows.append((own, own, b"", doc_id, no))
+                    elif found:
                         words = array("H", map(hashes.__getitem__, found)).tobytes()
                         rows.append((digest(words[: 2 * DEPTH], len(found)) - (1 << 63), digest(words) - (1 << 63), words, doc_id, no))
             columns = zip(*rows) if rows else [()] * 5
@@ -114,16 +125,19 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     an id never keep a line that another document has.
     """
     lines = stored(template_lines(docs))
-    distinct = stored(lines.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+    short = lines.where("words = X''").select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.min("doc_id").alias("keeper"), F.count("doc_id").alias("n"))
+    long = lines.where("words != X''")
+    distinct = stored(long.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     # only where several lines from several documents share a leaf is there anything to match
     leaves = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
     crowded = stored(leaves.where("n > 1 AND a < b").select("leaf"))
-    near = stored(templates(lines.select("leaf", "line", "words").join(crowded, "leaf", "left_semi").dropDuplicates(["leaf", "line"]), SALTS))
+    near = stored(templates(long.select("leaf", "line", "words").join(crowded, "leaf", "left_semi").dropDuplicates(["leaf", "line"]), SALTS))
     top = templates(near.where("line = template").select("leaf", "line", "words"), 1)
     joined = near.select("leaf", "line", F.col("template").alias("near")).join(top.select("leaf", F.col("line").alias("near"), "template"), ["leaf", "near"])
     placed = distinct.join(joined.drop("near"), ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line"))
     recurring = placed.groupBy("leaf", "template").agg(F.min("first").alias("keeper"), F.max("last").alias("other")).where("keeper < other")
     dropped = placed.join(recurring, ["leaf", "template"]).select("leaf", "line", "keeper")
+    dropped = dropped.union(short.where(F.col("n") >= SHORT_DOCUMENTS).select("leaf", "line", "keeper"))
     gone = lines.join(dropped, ["leaf", "line"]).where("doc_id IS NULL OR doc_id != keeper").groupBy("doc_id").agg(F.collect_set("no").alias("gone"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     marked = rows.join(gone.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")

@@ -248,3 +248,11 @@ def test_recurring_lines_stay_once(spark):
     odd = odd_documents(spark)
     assert line_templates.without_recurring_lines(odd).count() == odd.count()
     assert line_templates.without_recurring_lines(odd.limit(0)).count() == 0
+
+
+def test_short_lines_go_where_many_documents_have_them(spark):
+    texts = [f"les.\n{i}\nPage {i}\nw{'abcdefgh'[i]}\n2024" + "\nrare one" * (i < 4) for i in range(8)]
+    rows = {r.doc_id: r for r in line_templates.without_recurring_lines(documents(spark, texts)).collect()}
+    assert rows[0].text == texts[0] and rows[0].n_dropped == 0
+    for i in range(1, 8):
+        assert rows[i].text == f"{i}\nw{'abcdefgh'[i]}" + "\nrare one" * (i < 4) and rows[i].n_dropped == 3
