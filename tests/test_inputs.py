@@ -41,3 +41,14 @@ def test_values_move_across_few_rows(spark):
     got = permuted(rows, "x", 3).collect()
     assert sorted(r.x for r in got) == list(range(33)) and len({r.item_id for r in got}) == 33
     assert sum(str(r.x) == r.item_id for r in got) < 8
+
+
+def test_headers_of_any_width_and_names_load(spark, scratch):
+    wide = ",".join(f"x{i}" for i in range(40))
+    files = {"wide": f"{wide},id,value,name\n{',' * 40}1,1.5,a\n", "few": "value,other\n2.5,z\n3.5,\n", "none": "other\nz\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(text)
+    schema = T.StructType.fromDDL("id long, name string, value double")
+    got = {tuple(r)[:3] for r in read_by_header(spark, scratch, schema).collect()}
+    assert got == {(1, "a", 1.5), (None, None, 2.5), (None, None, 3.5), (None, None, None)}
