@@ -20,13 +20,13 @@ from airshed.llm.text import partitions, range_edges, range_of
 
 EXACT = 4
 MODULUS = 1 << 62
-PACKS = 16  # numbers of four 15-bit counters each
-COUNTERS = 1 | 1 << 15 | 1 << 30 | 1 << 45
+PACKS = 32  # numbers of two counters each, wide enough for the phrases of any text
+COUNTERS = 1 | 1 << 32
 PHRASE = r"[^ \n]+(?: [^ \n]+){0,2}"
 
 
-def added(a: Column, b: Column, modulus: int = MODULUS) -> Column:
-    return (a + b).bitwiseAND(F.lit(modulus - 1))
+def added(a: Column, b: Column) -> Column:
+    return (a + b).bitwiseAND(F.lit(MODULUS - 1))
 
 
 def text_vector(text: Column) -> Column:
@@ -44,7 +44,7 @@ def text_vector(text: Column) -> Column:
         signs,
         F.struct(*[zero.alias(c) for c in names], zero.alias("n")),
         lambda a, h: F.struct(
-            *[added(a[c], F.shiftrightunsigned(h, i).bitwiseAND(F.lit(COUNTERS)), 1 << 60).alias(c) for i, c in enumerate(names)], (a["n"] + 1).alias("n")
+            *[added(a[c], F.shiftrightunsigned(h, i).bitwiseAND(F.lit(COUNTERS))).alias(c) for i, c in enumerate(names)], (a["n"] + 1).alias("n")
         ),
         lambda a: F.array(*[a[c] for c in names], a["n"]),
     )
@@ -53,8 +53,7 @@ def text_vector(text: Column) -> Column:
 
 def merged_vector(a: Column, b: Column, sign: int = 1) -> Column:
     """Fingerprint with the paragraphs of ``b`` put into ``a``, or taken out of it (``sign`` -1)."""
-    sizes = F.array(*[F.lit(x) for x in [MODULUS] * EXACT + [1 << 60] * PACKS + [MODULUS]])
-    return F.transform(F.arrays_zip(a.alias("a"), b.alias("b"), sizes.alias("m")), lambda x: (x["a"] + sign * x["b"]).bitwiseAND(x["m"] - 1))
+    return F.zip_with(a, b, lambda x, y: added(x, sign * y))
 
 
 def written(vector: Column) -> Column:
@@ -68,11 +67,11 @@ def likeness(a: Column, b: Column) -> Column:
     def product(a: Column, b: Column) -> Column:
         n, m = F.element_at(a, -1), F.element_at(b, -1)
 
-        def four(p: Column, q: Column) -> Column:
-            digit = lambda x, i: 2 * F.shiftright(x, 15 * i).bitwiseAND(F.lit((1 << 15) - 1))
-            return sum(((digit(p, i) - n) * (digit(q, i) - m)).cast("double") for i in range(4))
+        def two(p: Column, q: Column) -> Column:
+            digit = lambda x, i: 2 * F.shiftright(x, 32 * i).bitwiseAND(F.lit((1 << 32) - 1))
+            return sum(((digit(p, i) - n) * (digit(q, i) - m)).cast("double") for i in range(2))
 
-        return F.aggregate(F.zip_with(F.slice(a, EXACT + 1, PACKS), F.slice(b, EXACT + 1, PACKS), four), F.lit(0.0), lambda s, x: s + x)
+        return F.aggregate(F.zip_with(F.slice(a, EXACT + 1, PACKS), F.slice(b, EXACT + 1, PACKS), two), F.lit(0.0), lambda s, x: s + x)
 
     length = F.sqrt(product(a, a) * product(b, b))
     cosine = F.when(length > 0, product(a, b) / length).otherwise(0.0)

@@ -98,6 +98,17 @@ def test_edited_texts_and_their_likeness(spark):
     assert fingerprints.edited_fingerprints(odd.limit(0)).count() == 0
 
 
+def test_likeness_of_very_long_texts(spark):
+    rng = random.Random(12)
+    made = lambda: "\n".join(f"{rng.getrandbits(40):x}" for _ in range(110_000))
+    a, b = made(), made()
+    edited = a[: len(a) // 2] + b[: len(a) // 2]
+    v = {r.doc_id: r.v for r in documents(spark, [a, b, edited]).select("doc_id", fingerprints.text_vector(F.col("text")).alias("v")).collect()}
+    pairs = spark.createDataFrame([(v[0], v[1], v[2])], "a array<long>, b array<long>, c array<long>")
+    near = pairs.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert near[0] < 0.4 < 0.5 < near[1] < 0.95
+
+
 def test_targets_stop_at_three_times_the_source():
     assert mixing.source_targets({"a": 10, "b": 10, None: 10}) == pytest.approx({"a": 5, "b": 10, None: 15})
     assert mixing.source_targets({"a": 100, "b": 1, "c": 19}) == pytest.approx({"a": 60, "b": 3, "c": 57})
