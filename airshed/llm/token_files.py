@@ -52,7 +52,6 @@ class WordIds(dict):
         self.most = most
         self.stems: dict[bytes, bytes] = {}
         self.full = Tokenizer.from_str(tokenizer)
-        self.full.encode_special_tokens = True
         self.bare = Tokenizer(self.full.model)
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 

@@ -206,7 +206,6 @@ def test_token_files_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 500)
     text = jobs.tokenizer_file(jobs.TOKENIZER).decode()
     made = Tokenizer.from_str(text)
-    made.encode_special_tokens = True
     odd = ["It's the CAT's 'stuff', x²y été É́ naïve—yes...no ₂3 a'b 'll", "ﬁ ΣΑΣ İstanbul ﷺ <|endoftext|> 東京!? don't 12,5%%% a_b", "&&&. .%%% word.word Ünï,"]
     rng = random.Random(8)
     texts = [None, "", *odd, *(prose(rng, rng.randrange(300)) for _ in range(60))]
