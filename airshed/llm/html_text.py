@@ -2,13 +2,13 @@
 
 The pages of one host are merged into a tree of presentation nodes: a node is
 known by the tags and classes on the way to it. Its importance is the entropy of
-what it holds over the site's pages, from 0 (the same text everywhere, as in
-menus) to 1 (a text of its own on each page). Branches of low importance are
-removed from every page of the host, unless they are inside its article element.
+all it holds on a page over the site's pages, from 0 (the same everywhere, as in
+menus, however many texts they have) to 1 (different on each page). Nodes of low
+importance are removed from every page of the host, inside its article too.
 Copies of a page count once. Branches whose tag, role or class says that they
 are menus, adverts, comments or the like go on any host.
 
-The tree is never gathered whole: Spark counts the texts of each host and node,
+The tree is never gathered whole: Spark counts the contents of each host and node,
 and pages get back the nodes of their own host that are to go.
 """
 
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,29 +120,38 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def with_contents(found: list[tuple[str, str]]) -> list[dict]:
+    """The blocks of a page, each with a hash of all texts that its node has there."""
+    held: dict[str, xxhash.xxh64] = {}
+    for node, text in found:
+        held.setdefault(node, xxhash.xxh64()).update(text.encode("utf-8", "replace") + b"\n")
+    contents = {node: h.intdigest() - (1 << 63) for node, h in held.items()}
+    return [{"node": n, "text": t, "content": contents[n]} for n, t in found]
+
+
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``blocks`` (node, text) of each page, after what its own marks hide."""
+    """``page_id``, ``url`` and ``blocks`` (node, text, content) of each page, after what its own marks hide."""
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string()), ("content", pa.int64())]))
         for b in batches:
-            found = [[{"node": n, "text": t} for n, t in Blocks(x.decode("utf-8", "replace")).found] for x in raw_texts(b.column(2))]
+            found = [with_contents(Blocks(x.decode("utf-8", "replace")).found) for x in raw_texts(b.column(2))]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, kind)], ["page_id", "url", "blocks"])
 
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        parsed, "page_id long, url string, blocks array<struct<node string, text string>>"
+        parsed, "page_id long, url string, blocks array<struct<node string, text string, content long>>"
     )
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """``host`` and ``nodes``, its presentation nodes whose texts have too little entropy over its distinct pages.
+    """``host`` and ``nodes``, its presentation nodes whose contents have too little entropy over its distinct pages.
 
     A node counts if it is on ``LEAST_PAGES`` pages, so an array is as long as
     the site's templates have nodes, however many pages it has.
     """
-    texts = pages.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where(~F.col("b.node").rlike("/(article|main)([./]|$)"))
-    once = texts.select("host", "page", "b.node", F.xxhash64("b.text").alias("text")).distinct()
-    counts = once.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("c"))
+    blocks = pages.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+    once = blocks.select("host", "page", "b.node", "b.content").distinct()
+    counts = once.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("c"))
     nodes = counts.groupBy("host", "node").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("s"))
     importance = (F.ln("n") - F.col("s") / F.col("n")) / F.ln("n")
     return nodes.where(F.col("n") >= LEAST_PAGES).where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("node").alias("nodes"))

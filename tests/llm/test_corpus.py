@@ -248,6 +248,14 @@ def test_page_text_is_the_article(spark, wrap):
     assert (texts[20], texts[21], texts[22], texts[23]) == ([""], [""], ["no host"], ["plain < text"] * 2)
 
 
+@pytest.mark.parametrize("around", ["div", "main", "article"])
+def test_what_a_site_repeats_goes_whatever_its_length(spark, around):
+    links = "".join(f"<li>Link {i}</li>" for i in range(10))
+    page = "<{0}><ul class='x'>{1}</ul><div class='y'>Closed on holidays</div><p>Text {2}</p><p>More of {2}</p></{0}>"
+    pages = spark.createDataFrame([(i, "http://example.org/", page.format(around, links, i)) for i in range(8)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.main_texts(pages).collect()} == {i: f"Text {i}\n\nMore of {i}" for i in range(8)}
+
+
 def test_recurring_lines_stay_once(spark):
     own = [" ".join(prose(random.Random(i), 12).split()) for i in range(4)]
     said = "All rights reserved by the makers of this fine page since {} for ever"
