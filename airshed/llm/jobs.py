@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import decontamination, fingerprints, html_text, line_templates, lm_scoring, mixing, simhash, token_counts, token_files, toxicity
+from airshed.llm import alignment, decontamination, fingerprints, html_text, line_templates, lm_scoring, mixing, packing, simhash, token_counts, token_files, toxicity, whitening
 from airshed.llm.text import crc_remainder
 from airshed.session import checkpoint_dir
 from airshed.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 1
 
 
@@ -85,3 +86,21 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of all documents when the pieces of a vocabulary file are a unigram model with the scores stored there."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), token_counts.read_pieces(tokenizer_file(PIECES)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings projected on their 32 strongest components, with unit variance."""
+    return whitening.whitened(table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents."""
+    return alignment.alignments(table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE).decode(), tokenizer_file(PIECES))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of each piece of all documents in training sequences of 1,024 tokens; id 0 ends a document."""
+    pieces = packing.packed(table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE).decode(), 0)
+    return pieces.select(
+        "doc_id", "start", F.col("length").cast("long"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.col("offset").cast("long"),
+    )
