@@ -13,10 +13,15 @@ import pandas as pd
 
 TABLES = [
     "aq_readings", "weather_days", "monitor_sites", "station_registry", "archive_listing",
-    "cities", "forecast_requests", "profile_updates", "poster_requests",
+    "cities", "city_landmarks", "advice_levels", "forecast_requests", "profile_updates", "poster_requests",
 ]
 
 
+def data_root() -> str:
+    """The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

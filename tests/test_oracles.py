@@ -23,7 +23,7 @@ from airshed.plans import (
     sites,
     sites_sql,
 )
-from compare import assert_same
+from compare import assert_same, data_root
 
 PAIRS = {
     "reading_time_utc": (air_quality.reading_time_utc, air_quality_sql.READING_TIME_UTC_SQL),
@@ -119,7 +119,5 @@ def test_scale_001(spark, sf001, name):
 
 
 def test_data_root_has_scales():
-    from conftest import data_root
-
     for sf in ("sf0.001", "sf0.01", "sf0.1"):
         assert os.path.isdir(os.path.join(data_root(), sf))
