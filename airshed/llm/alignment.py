@@ -33,8 +33,9 @@ from airshed.llm.text import partitions, raw_texts, stored
 
 CHUNK = 1 << 16  # bytes of a text that one task aligns in one go
 FAN = 8  # fragments joined at a time
-SLICE = 1 << 21  # bytes of texts aligned together
-MOST_LINKS = 1 << 21  # distinct links of one dictionary
+ROWS_AT_ONCE = 500
+SLICE = 1 << 19  # bytes of texts aligned together
+MOST_LINKS = 1 << 19  # distinct links of one dictionary
 
 
 class Tokens(NamedTuple):
@@ -205,6 +206,12 @@ class Dictionary:
         self.documents[:] = 0
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for start in range(0, b.num_rows, ROWS_AT_ONCE):
+            yield b.slice(start, ROWS_AT_ONCE)
+
+
 def slices(rows: Iterator[tuple[int | None, bytes]]) -> Iterator[list[tuple[int | None, bytes]]]:
     held, size = [], 0
     for row in rows:
@@ -222,7 +229,7 @@ def short_texts(docs: DataFrame, bpe: str, pieces: bytes) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, known = tokenizers(bpe, pieces), Dictionary(0)
-        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), raw_texts(b.column(1))))
+        rows = (row for b in sliced(batches) for row in zip(b.column(0).to_pylist(), raw_texts(b.column(1))))
         for held in slices(rows):
             texts = [b" " + t if t else b"" for _, t in held]
             *_, valid = found = both.streams(texts, texts)
@@ -345,13 +352,13 @@ def alignments(docs: DataFrame, bpe: str, pieces: bytes, chunk: int = CHUNK) ->
                 if split == rows.num_rows:
                     continue
                 n, best = [np.concatenate(n)], [np.concatenate(best)]
-                texts = rows.slice(split)
-                link, times = texts["links"].flatten().to_numpy(), texts["times"].flatten().to_numpy()
-                owner = np.repeat(np.arange(texts.num_rows), texts["links"].value_lengths().to_numpy())
-                totals = np.zeros((3, texts.num_rows), np.int64)
-                for total, worth in zip(totals, (times, times * best[0][link], times * n[0][link])):
-                    np.add.at(total, owner, worth)
-                yield pa.RecordBatch.from_arrays([*(texts[c] for c in facts[:4]), *map(pa.array, totals), texts["groups_sha256"]], RESULT)
+                for texts in sliced([rows.slice(split)]):
+                    link, times = texts["links"].flatten().to_numpy(), texts["times"].flatten().to_numpy()
+                    owner = np.repeat(np.arange(texts.num_rows), texts["links"].value_lengths().to_numpy())
+                    totals = np.zeros((3, texts.num_rows), np.int64)
+                    for total, worth in zip(totals, (times, times * best[0][link], times * n[0][link])):
+                        np.add.at(total, owner, worth)
+                    yield pa.RecordBatch.from_arrays([*(texts[c] for c in facts[:4]), *map(pa.array, totals), texts["groups_sha256"]], RESULT)
 
     return dealt.mapInArrow(summed, ", ".join(f"{c} {'string' if c == RESULT[-1] else 'long'}" for c in RESULT))
 
