@@ -9,12 +9,16 @@ half to even.  A value outside every band has no sub-index and is ignored.
 Inputs must be in the units of the bands: PM in ug/m3, O3 and CO in ppm,
 SO2 and NO2 in ppb.  Units are not converted.
 
-Band sets can be replaced whole (:func:`standard_with`), for example by a later
-revision of the PM2.5 table; the quantising rules stay the same.
+A standard is data: for each index its :class:`Measure` s, with their bands and
+rounding rules. :func:`epa_standard` gives the default one, with bands replaced
+if wanted; a client's own can change the rules or add pollutants.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,42 +78,68 @@ FEATURE_BANDS = {
     "no2_1h": "NO2_1h",
 }
 
-# Quantising rule of each feature: decimals to round to, or None to cut to an integer.
-FEATURE_QUANTUM = {
-    "pm25_24h": 1,
-    "co_8h": 1,
-    "o3_8h": 3,
-    "o3_1h": 3,
-    "pm10_24h": None,
-    "so2_1h": None,
-    "so2_24h": None,
-    "no2_1h": None,
-}
-
 # The 1-hour ozone index counts only from this unrounded concentration (ppm).
 O3_1H_FLOOR = 0.125
 # The 24-hour SO2 index may replace the 1-hour one only from this 1-hour value (ppb).
 SO2_24H_FROM = 305.0
 
-# Overall AQI: ties between equal sub-indices go to the earlier pollutant here.
-TIE_ORDER = ["o3", "so2", "pm25", "pm10", "co", "no2"]
+Bands = list[tuple[float, float, int, int]]
+
+
+@dataclass(frozen=True)
+class Measure:
+    """One way to score a pollutant: a daily feature, its rounding rule and its bands.
+
+    The first measure of a pollutant gives its index. A later one replaces that
+    where ``where`` holds and its index is larger, or, if it counts ``alone``,
+    where there is none yet. ``label`` names it as the main pollutant.
+    """
+
+    label: str
+    feature: str
+    bands: Bands
+    rounded: Callable[[Column], Column]
+    where: Column | None = None
+    alone: bool = True
+
+
+# Index name -> its measures. Ties between equal indices go to the earlier pollutant.
+Standard = dict[str, list[Measure]]
 
 
-def standard_with(**replacements: list[tuple[float, float, int, int]]) -> dict:
+def standard_with(**replacements: Bands) -> dict[str, Bands]:
     """Default band sets with some replaced whole, e.g. ``standard_with(**{"PM2.5_24h": bands})``."""
-    bands = dict(EPA_2018_BANDS)
-    bands.update(replacements)
-    return bands
+    return EPA_2018_BANDS | replacements
 
 
-def quantise(col: Column, feature: str) -> Column:
-    places = FEATURE_QUANTUM[feature]
-    if places is None:
-        return cut_to_integer(col)
-    return round_exact(col, places)
+def to_places(places: int) -> Callable[[Column], Column]:
+    """Rounding to so many decimals by the exact binary value."""
+    return lambda value: round_exact(value, places)
 
 
-def band_index(c: Column, bands: list[tuple[float, float, int, int]]) -> Column:
+def cut_to_places(places: int, settle: int = 6) -> Callable[[Column], Column]:
+    """Cutting toward zero to so many decimals, after rounding to ``settle`` so that 35.4 stays 35.4."""
+    return lambda value: cut_to_integer(round_exact(value, settle).cast(f"decimal(38,{settle})") * 10**places) / F.lit(float(10**places))
+
+
+def epa_standard(bands: dict[str, Bands] = EPA_2018_BANDS) -> Standard:
+    """The EPA's six indices with these band sets."""
+
+    def measure(feature: str, rounded: Callable[[Column], Column], **choice) -> Measure:
+        label = FEATURE_BANDS[feature]
+        return Measure(label, feature, bands[label], rounded, **choice)
+
+    return {
+        "o3": [measure("o3_8h", to_places(3)), measure("o3_1h", to_places(3), where=F.col("o3_1h") >= O3_1H_FLOOR)],
+        "so2": [measure("so2_1h", cut_to_integer), measure("so2_24h", cut_to_integer, where=F.col("so2_1h") >= SO2_24H_FROM, alone=False)],
+        "pm25": [measure("pm25_24h", to_places(1))],
+        "pm10": [measure("pm10_24h", cut_to_integer)],
+        "co": [measure("co_8h", to_places(1))],
+        "no2": [measure("no2_1h", cut_to_integer)],
+    }
+
+
+def band_index(c: Column, bands: Bands) -> Column:
     """Sub-index (double, unrounded) from the first band holding ``c``; null outside all."""
     expr = None
     for lo, hi, ilo, ihi in bands:
@@ -120,62 +150,44 @@ def band_index(c: Column, bands: list[tuple[float, float, int, int]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("double")
 
 
-def sub_indices(df: DataFrame, bands: dict | None = None) -> DataFrame:
-    """Add the six sub-index columns and the band set that gave the O3 and SO2 ones.
+def sub_indices(df: DataFrame, standard: Standard | None = None) -> DataFrame:
+    """Add an index column ``<name>_aqi`` per pollutant of the standard, and ``_band_<name>``, the label of the measure that gave it.
 
-    Steps are separate selects: quantised values, band lookups, then the ozone
-    and SO2 choices, which keeps generated code small.
+    Steps are separate selects: rounded values, band lookups, then the choice
+    between measures, which keeps generated code small.
     """
-    bands = bands or EPA_2018_BANDS
-    q = df
-    for feature in FEATURE_BANDS:
-        q = q.withColumn(f"_q_{feature}", quantise(F.col(feature), feature))
-    idx = q
-    for feature, band_set in FEATURE_BANDS.items():
-        idx = idx.withColumn(f"_i_{feature}", F.rint(band_index(F.col(f"_q_{feature}"), bands[band_set])).try_cast("int"))
-    i8, i1 = F.col("_i_o3_8h"), F.when(F.col("o3_1h") >= F.lit(O3_1H_FLOOR), F.col("_i_o3_1h"))
-    s1, s24 = F.col("_i_so2_1h"), F.col("_i_so2_24h")
-    use_o3_1h = i1.isNotNull() & (i8.isNull() | (i1 > i8))
-    use_so2_24h = s1.isNotNull() & (F.col("so2_1h") >= F.lit(SO2_24H_FROM)) & s24.isNotNull() & (s24 > s1)
-    out = (
-        idx.withColumn("o3_aqi", F.when(use_o3_1h, i1).otherwise(i8))
-        .withColumn("_o3_band", F.when(use_o3_1h, F.lit("O3_1h")).when(i8.isNotNull(), F.lit("O3_8h")))
-        .withColumn("so2_aqi", F.when(use_so2_24h, s24).otherwise(s1))
-        .withColumn("_so2_band", F.when(use_so2_24h, F.lit("SO2_24h")).when(s1.isNotNull(), F.lit("SO2_1h")))
-        .withColumn("pm25_aqi", F.col("_i_pm25_24h"))
-        .withColumn("pm10_aqi", F.col("_i_pm10_24h"))
-        .withColumn("co_aqi", F.col("_i_co_8h"))
-        .withColumn("no2_aqi", F.col("_i_no2_1h"))
-    )
-    helper = [c for c in out.columns if c.startswith("_q_") or c.startswith("_i_")]
-    return out.drop(*helper)
-
-
-def overall_aqi(df: DataFrame) -> DataFrame:
-    """Add ``aqi`` (largest sub-index) and ``main_pollutant`` (its band set name)."""
-    names = {
-        "o3": F.col("_o3_band"),
-        "so2": F.col("_so2_band"),
-        "pm25": F.lit("PM2.5_24h"),
-        "pm10": F.lit("PM10_24h"),
-        "co": F.lit("CO_8h"),
-        "no2": F.lit("NO2_1h"),
-    }
+    standard = standard or epa_standard()
+    measures = [(f"{name}_{i}", m) for name, found in standard.items() for i, m in enumerate(found)]
+    out = df.withColumns({f"_q_{k}": m.rounded(F.col(m.feature)) for k, m in measures})
+    out = out.withColumns({f"_i_{k}": F.rint(band_index(F.col(f"_q_{k}"), m.bands)).try_cast("int") for k, m in measures})
+    chosen = {}
+    for name, found in standard.items():
+        index, label = F.col(f"_i_{name}_0"), F.when(F.col(f"_i_{name}_0").isNotNull(), F.lit(found[0].label))
+        for i, m in enumerate(found[1:], 1):
+            other = F.col(f"_i_{name}_{i}")
+            better = other > index
+            use = F.coalesce((index.isNull() | better) if m.alone else better, F.lit(False)) & other.isNotNull()
+            use = use if m.where is None else use & F.coalesce(m.where, F.lit(False))
+            index, label = F.when(use, other).otherwise(index), F.when(use, F.lit(m.label)).otherwise(label)
+        chosen |= {f"{name}_aqi": index, f"_band_{name}": label}
+    return out.withColumns(chosen).drop(*[f"_{c}_{k}" for c in "qi" for k, _ in measures])
+
+
+def overall_aqi(df: DataFrame, standard: Standard | None = None) -> DataFrame:
+    """Add ``aqi`` (largest sub-index) and ``main_pollutant`` (the label of its measure)."""
+    names = list(standard or epa_standard())
     candidates = F.array(
-        *[
-            F.struct(F.col(f"{p}_aqi").alias("aqi"), F.lit(-i).alias("prio"), names[p].alias("name"))
-            for i, p in enumerate(TIE_ORDER)
-        ]
+        *[F.struct(F.col(f"{p}_aqi").alias("aqi"), F.lit(-i).alias("prio"), F.col(f"_band_{p}").alias("name")) for i, p in enumerate(names)]
     )
     best = F.array_max(F.filter(candidates, lambda s: s["aqi"].isNotNull()))
     return (
         df.withColumn("_best", best)
         .withColumn("aqi", F.col("_best.aqi"))
         .withColumn("main_pollutant", F.col("_best.name"))
-        .drop("_best", "_o3_band", "_so2_band")
+        .drop("_best", *[f"_band_{p}" for p in names])
     )
 
 
-def score_features(df: DataFrame, bands: dict | None = None) -> DataFrame:
+def score_features(df: DataFrame, standard: Standard | None = None) -> DataFrame:
     """Sub-indices, overall AQI and main pollutant for a table of daily features."""
-    return overall_aqi(sub_indices(df, bands))
+    return overall_aqi(sub_indices(df, standard), standard)

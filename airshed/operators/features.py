@@ -34,26 +34,28 @@ def grid_for_features(readings: DataFrame) -> DataFrame:
     return hourly.fill_missing_hours(hourly.parsed_for_grid(readings), keep_negative=False)
 
 
-def daily_features_from_grid(grid: DataFrame, min_values: dict | None = None) -> DataFrame:
-    """Aggregate a filled grid into one row per (location_id, date)."""
+def daily_features_from_grid(grid: DataFrame, min_values: dict | None = None, windows: list[tuple] = FEATURE_WINDOWS) -> DataFrame:
+    """Aggregate a filled grid into one row per (location_id, date), with a column per window."""
     min_values = min_values or {}
     param = F.lower(F.col("parameter"))
     # A group holds one parameter, so features sharing a frame share one window column.
-    frames = {c: (n, min_values.get(c, m)) for c, _p, n, m in FEATURE_WINDOWS}
+    frames = {c: (n, min_values.get(c, m)) for c, _p, n, m in windows}
     means = hourly.add_trailing_means(
         grid, "value", hourly.feature_order(), {"_m_{}_{}".format(n, m): (n, m) for n, m in set(frames.values())}
     )
     aggs = [
         F.max(F.when(param == F.lit(p), F.col("_m_{}_{}".format(*frames[c])))).alias(c)
-        for c, p, _n, _m in FEATURE_WINDOWS
+        for c, p, _n, _m in windows
     ]
     return means.groupBy("location_id", "date").agg(*aggs, F.count(F.lit(1)).alias("_rows"))
 
 
-def daily_features(readings: DataFrame, with_row_count: bool = False) -> DataFrame:
+def daily_features(readings: DataFrame, with_row_count: bool = False, added: list[tuple] = ()) -> DataFrame:
     """Raw readings to the daily feature table (location_id, date, eight features).
 
-    ``with_row_count`` keeps ``_rows``, the day's grid row count.
+    ``with_row_count`` keeps ``_rows``, the day's grid row count. ``added`` has
+    more features, in the form of ``FEATURE_WINDOWS``.
     """
-    extra = ["_rows"] if with_row_count else []
-    return daily_features_from_grid(grid_for_features(readings)).select("location_id", "date", *schemas.DAILY_FEATURES, *extra)
+    extra = [w[0] for w in added] + (["_rows"] if with_row_count else [])
+    daily = daily_features_from_grid(grid_for_features(readings), windows=[*FEATURE_WINDOWS, *added])
+    return daily.select("location_id", "date", *schemas.DAILY_FEATURES, *extra)

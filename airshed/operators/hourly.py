@@ -49,7 +49,7 @@ def parsed_for_grid(readings: DataFrame) -> DataFrame:
     return co_partition(parse_utc(readings, keep_bad=True))
 
 
-def _hour_bit(hour: Column) -> Column:
+def hour_bit(hour: Column) -> Column:
     """Bit ``hour`` of a 24-bit mask of the hours present in a group."""
     return F.pow(F.lit(2.0), hour).cast("long")
 
@@ -75,7 +75,7 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
     stats = (
         parsed.select(*GROUP_KEYS, "hour", "utc_time", "sensors_id", value.alias("value"), "location")
         .withColumn("_n", F.count(F.lit(1)).over(g))
-        .withColumn("_hours", F.bit_or(_hour_bit(F.col("hour"))).over(g))
+        .withColumn("_hours", F.bit_or(hour_bit(F.col("hour"))).over(g))
         .withColumn("_loc", F.min_by("location", loc_order).over(g))
         .withColumn("_rn", F.row_number().over(ordered))
         # One expression over a window output, so rows with an unusable time
@@ -84,7 +84,7 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
     )
     empty_hours = F.filter(
         F.sequence(F.lit(0), F.lit(23)),
-        lambda h: F.col("_hours").bitwiseAND(_hour_bit(h)) == F.lit(0),
+        lambda h: F.col("_hours").bitwiseAND(hour_bit(h)) == F.lit(0),
     )
     own = F.struct(
         F.col("hour").alias("hour"),

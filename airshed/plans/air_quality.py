@@ -85,8 +85,9 @@ def aq_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.daily_features(tables.readings(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str, bands: dict | None = None) -> DataFrame:
-    return aqi_fn.score_features(aq_daily_features(spark, data_dir), bands)
+def _scored(spark: SparkSession, data_dir: str, standard: aqi_fn.Standard | None = None, added: list[tuple] = ()) -> DataFrame:
+    use_utc(spark)
+    return aqi_fn.score_features(features.daily_features(tables.readings(spark, data_dir), added=added), standard)
 
 
 def pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,26 @@ def daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_standard_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily AQI with the revised PM2.5 band table replacing the default one."""
     bands = aqi_fn.standard_with(**{"PM2.5_24h": aqi_fn.EPA_2024_PM25_BANDS})
-    return _scored(spark, data_dir, bands).select("location_id", "date", "pm25_aqi", "aqi", "main_pollutant")
+    return _scored(spark, data_dir, aqi_fn.epa_standard(bands)).select("location_id", "date", "pm25_aqi", "aqi", "main_pollutant")
+
+
+# A client's index for short smoke peaks, scored on the day's largest hourly PM2.5 reading.
+SMOKE_PEAK = ("pm25_1h", "pm25", 1, 1)
+SMOKE_PEAK_BANDS = [(0, 38, 0, 50), (39, 88, 51, 100), (89, 138, 101, 150), (139, 351, 151, 200), (352, 526, 201, 300), (527, 1000, 301, 500)]
+
+
+def smoke_aware_standard() -> aqi_fn.Standard:
+    """The EPA's standard with PM2.5 cut instead of rounded, and an added index for hourly PM2.5 peaks."""
+    standard = aqi_fn.epa_standard()
+    daily = aqi_fn.Measure("PM2.5_24h", "pm25_24h", aqi_fn.EPA_2018_BANDS["PM2.5_24h"], aqi_fn.cut_to_places(1))
+    peak = aqi_fn.Measure("PM2.5_1h", SMOKE_PEAK[0], SMOKE_PEAK_BANDS, aqi_fn.cut_to_integer)
+    return standard | {"pm25": [daily], "pm25_1h": [peak]}
+
+
+def smoke_aware_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily AQI under a client's standard that warns of short smoke peaks."""
+    scored = _scored(spark, data_dir, smoke_aware_standard(), [SMOKE_PEAK])
+    return scored.select("location_id", "date", "pm25_aqi", "pm25_1h_aqi", "aqi", "main_pollutant")
 
 
 def location_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ _QUANTISE = {
 }
 
 
-def _band_case(c: str, bands) -> str:
+def band_case(c: str, bands) -> str:
     parts = []
     for lo, hi, ilo, ihi in bands:
         parts.append(
@@ -113,7 +113,7 @@ def _band_case(c: str, bands) -> str:
 def scored_cte(bands: dict | None = None) -> str:
     bands = bands or EPA_2018_BANDS
     quantised = ",\n    ".join(f"{expr} AS q_{col}" for col, expr in _QUANTISE.items())
-    indices = ",\n    ".join(f"{_band_case('q_' + col, bands[b])} AS i_{col}" for col, b in FEATURE_BANDS.items())
+    indices = ",\n    ".join(f"{band_case('q_' + col, bands[b])} AS i_{col}" for col, b in FEATURE_BANDS.items())
     return f"""
 quantised AS (
   SELECT *, {quantised} FROM features

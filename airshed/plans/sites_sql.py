@@ -9,7 +9,7 @@ from __future__ import annotations
 R = 6371008.8
 
 
-def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (
         f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
@@ -50,7 +50,7 @@ def _pairs(stations_cte: str, radius: float, limit: int) -> str:
     return f"""
 pairs AS (
   SELECT * FROM (
-    SELECT s.station_id, c.location_id, {_haversine('s.latitude', 's.longitude', 'c.latitude', 'c.longitude')} AS distance_m
+    SELECT s.station_id, c.location_id, {haversine_sql('s.latitude', 's.longitude', 'c.latitude', 'c.longitude')} AS distance_m
     FROM {stations_cte} s, candidates c
     WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
   ) d WHERE distance_m <= {radius!r}
@@ -78,7 +78,7 @@ CITY_NEAREST_STATION_SQL = (
     "WITH " + STATION_POSITIONS_CTE
     + f""",
 d AS (
-  SELECT c.id AS city_id, p.station_id, {_haversine('c.latitude', 'c.longitude', 'p.latitude', 'p.longitude')} AS distance_m
+  SELECT c.id AS city_id, p.station_id, {haversine_sql('c.latitude', 'c.longitude', 'p.latitude', 'p.longitude')} AS distance_m
   FROM cities c, positions p WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL
 ),
 best AS (

@@ -125,6 +125,12 @@ POSTER_REQUESTS = T.StructType(
     ]
 )
 
+CITY_LANDMARKS = T.StructType([T.StructField("city", T.StringType()), T.StructField("landmark", T.StringType())])
+
+ADVICE_LEVELS = T.StructType(
+    [T.StructField("aqi_from", T.LongType()), T.StructField("level", T.StringType()), T.StructField("advice", T.StringType())]
+)
+
 TABLES = {
     "aq_readings": READINGS,
     "weather_days": WEATHER,
@@ -132,6 +138,8 @@ TABLES = {
     "station_registry": STATION_REGISTRY,
     "archive_listing": ARCHIVE_LISTING,
     "cities": CITIES,
+    "city_landmarks": CITY_LANDMARKS,
+    "advice_levels": ADVICE_LEVELS,
     "forecast_requests": FORECAST_REQUESTS,
     "profile_updates": PROFILE_UPDATES,
     "poster_requests": POSTER_REQUESTS,
