@@ -21,7 +21,8 @@ def header_report(spark: SparkSession, root: str | list[str], headers: DataFrame
     # the listing that every reader makes; unlike a scan it has files without a single byte
     paths = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*").text(root).inputFiles()
     listed = spark.createDataFrame([(p,) for p in paths], "source_file string")
-    found = listed.join(headers.withColumnRenamed("_file", "source_file"), "source_file", "left")
+    slashes = lambda path: F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")  # local paths are written with one slash or three
+    found = listed.join(headers, slashes("source_file") == slashes("_file"), "left")
     usable = F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains("_header", c))
     status = F.when(F.col("_header").isNull(), "empty").when(usable, "read").otherwise("unusable")
     present = F.array_compact("_header")
