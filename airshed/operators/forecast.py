@@ -43,9 +43,12 @@ def training_frame(deduped: DataFrame, target: str = "aqi") -> DataFrame:
     """Panel rows with a target, dynamic features lagged to the previous calendar day.
 
     ``deduped`` has one row per (station_id, date).  The lag is taken over all
-    its rows, so yesterday's weather counts even when yesterday had no AQI.
+    its rows, so yesterday's weather counts even when yesterday had no AQI.  A
+    row's position is the station's last known one before that day.
     """
     lagged = series.lag_by_day(series.panel(deduped, target=target), series.DYNAMIC_FEATURES)
+    before = Window.partitionBy("item_id").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    lagged = lagged.withColumns({c: F.last(c, ignorenulls=True).over(before) for c in series.STATIC_FEATURES})
     return lagged.filter(F.col("target").isNotNull())
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from airshed.functions import timeparse
 
 GROUP_KEYS = ["location_id", "parameter", "date"]
+SPARE_DAYS = 360
 
 
 def parse_utc(readings: DataFrame, keep_bad: bool = False) -> DataFrame:
@@ -34,8 +35,13 @@ def parse_utc(readings: DataFrame, keep_bad: bool = False) -> DataFrame:
 
 def co_partition(df: DataFrame) -> DataFrame:
     """Hash-partition on (location_id, date): the grid, its windows and the daily
-    aggregate then share this single exchange."""
-    return df.repartition("location_id", "date")
+    aggregate then share this single exchange.
+
+    Rows whose time did not parse have no date. They get one of many made-up days of the
+    year 1, so that a monitor's bad rows don't meet in one task before they are dropped.
+    """
+    spare = F.date_add(F.lit("0001-01-01").cast("date"), F.pmod(F.xxhash64("value", "sensors_id"), F.lit(SPARE_DAYS)).cast("int"))
+    return df.withColumn("date", F.coalesce("date", spare)).repartition("location_id", "date")
 
 
 def parsed_for_grid(readings: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
 
     ``parsed`` carries ``location_id, parameter, date, hour, utc_time,
     sensors_id, value, location``; rows whose time did not parse (null
-    ``date``) are dropped.  Output rows: every reading of groups with
+    ``utc_time``) are dropped.  Output rows: every reading of groups with
     more than one row (value NaN as null, negatives kept unless
     ``keep_negative`` is false) and one null-value row for each hour with no
     reading.  ``location`` is the group's first non-null location by UTC
@@ -80,7 +86,7 @@ def fill_missing_hours(parsed: DataFrame, keep_negative: bool = True) -> DataFra
         .withColumn("_rn", F.row_number().over(ordered))
         # One expression over a window output, so rows with an unusable time
         # are dropped here rather than by re-parsing the text at the scan.
-        .filter(F.when(F.col("date").isNull(), F.lit(False)).otherwise(F.col("_n") > 1))
+        .filter(F.when(F.col("utc_time").isNull(), F.lit(False)).otherwise(F.col("_n") > 1))
     )
     empty_hours = F.filter(
         F.sequence(F.lit(0), F.lit(23)),

@@ -79,9 +79,7 @@ def hourly_buckets(parsed: DataFrame, keys=("location_id", "parameter")) -> Data
     got = b.groupBy(*keys, "bucket_start").agg(
         F.count("_v").alias("n"), F.sum("_v").alias("value_sum"), F.avg("_v").alias("value_mean")
     )
-    span = got.groupBy(*keys).agg(F.min("bucket_start").alias("_a"), F.max("bucket_start").alias("_b"))
-    hours = span.select(*keys, F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("bucket_start"))
-    out = hours.join(got, [*keys, "bucket_start"], "left")
+    out = with_empty_hours(got, "bucket_start", list(keys), ["n", "value_sum", "value_mean"])
     return out.select(
         *keys,
         "bucket_start",
@@ -91,6 +89,18 @@ def hourly_buckets(parsed: DataFrame, keys=("location_id", "parameter")) -> Data
     )
 
 
+def with_empty_hours(hours: DataFrame, time: str, keys: list[str], values: list[str]) -> DataFrame:
+    """``hours``, one row per key and hour, with a row of null ``values`` for each hour missing between two rows of a key.
+
+    Each row brings the empty hours up to the key's next row, so the input is read once. Other columns are carried along.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
+    spread = hours.withColumn("_to", F.coalesce(following - hour, F.col(time))).withColumn("_at", F.explode(F.sequence(time, "_to", hour)))
+    own = F.col("_at") == F.col(time)
+    return spread.withColumns({v: F.when(own, F.col(v)) for v in values}).withColumn(time, F.col("_at")).drop("_to", "_at")
+
+
 def continuous_hours(parsed: DataFrame, parameters: list[str]) -> DataFrame:
     """Per (location_id, lower-case parameter) a row for every UTC hour from the
     first to the last hour with a reading; ``value`` is the mean of that hour's
@@ -100,23 +110,21 @@ def continuous_hours(parsed: DataFrame, parameters: list[str]) -> DataFrame:
     p = parsed.withColumn("parameter", F.lower("parameter")).filter(F.col("parameter").isin(parameters))
     p = p.withColumn("hour_start", F.date_trunc("hour", "utc_time")).withColumn("_v", F.when(v >= 0, v))
     per_hour = p.groupBy("location_id", "parameter", "hour_start").agg(F.avg("_v").alias("value"))
-    span = per_hour.groupBy("location_id", "parameter").agg(F.min("hour_start").alias("_a"), F.max("hour_start").alias("_b"))
-    grid = span.select(
-        "location_id", "parameter", "_a", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
-    out = grid.join(per_hour, ["location_id", "parameter", "hour_start"], "left")
+    first = F.min("hour_start").over(Window.partitionBy("location_id", "parameter").orderBy("hour_start"))
+    out = with_empty_hours(per_hour.withColumn("_a", first), "hour_start", ["location_id", "parameter"], ["value"])
     slot = ((F.unix_seconds("hour_start") - F.unix_seconds("_a")) / 3600).cast("long")
     return out.withColumn("slot", slot).drop("_a")
 
 
-def nowcast_pm(hours: DataFrame, weighting: str = "oldest") -> DataFrame:
+def nowcast_pm(hours: DataFrame, nowcast: str = "oldest", **more: str) -> DataFrame:
     """NowCast of PM over the last 12 hourly slots.
 
     With max and min over the slots that have a value, ``w = max(0.5, 1 - (max
     - min) / max)`` (1 when ``max <= 0``), and slot ``i`` weighs ``w ** i``.
     By default ``i = 0`` is the **oldest** slot, which gives the oldest hour
     the most weight; this is not the EPA NowCast, which favours the newest
-    hour -- pass ``weighting="newest"`` for that.  Null before 12 slots exist
+    hour -- pass ``"newest"`` for that.  Each further keyword adds a column of
+    that name with its own weighting, such as ``nowcast_epa="newest"``.  Null before 12 slots exist
     or when fewer than 2 of the last 3 slots have a value.
 
     The grid is continuous, so slot ``h - j`` is ``lag(value, j)``; the twelve
@@ -129,15 +137,20 @@ def nowcast_pm(hours: DataFrame, weighting: str = "oldest") -> DataFrame:
     cs = [F.col(f"_c{i}") for i in range(12)]
     cmax, cmin = F.greatest(*cs), F.least(*cs)
     d = d.withColumn("_w", F.when(cmax <= 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.5), F.lit(1.0) - (cmax - cmin) / cmax)))
-    num, den = F.lit(0.0), F.lit(0.0)
-    for i, ci in enumerate(cs):
-        k = i if weighting == "oldest" else 11 - i
-        weight = F.pow(F.col("_w"), F.lit(float(k)))
-        num = num + F.when(ci.isNotNull(), weight * ci).otherwise(F.lit(0.0))
-        den = den + F.when(ci.isNotNull(), weight).otherwise(F.lit(0.0))
+
+    def weighted(weighting: str) -> Column:
+        num, den = F.lit(0.0), F.lit(0.0)
+        for i, ci in enumerate(cs):
+            k = i if weighting == "oldest" else 11 - i
+            weight = F.pow(F.col("_w"), F.lit(float(k)))
+            num = num + F.when(ci.isNotNull(), weight * ci).otherwise(F.lit(0.0))
+            den = den + F.when(ci.isNotNull(), weight).otherwise(F.lit(0.0))
+        return num / den
+
     recent = sum((ci.isNotNull().cast("int") for ci in cs[9:]), F.lit(0))
     ok = (F.col("slot") >= 11) & (recent >= 2)
-    return d.withColumn("nowcast", F.when(ok, num / den)).select("location_id", "parameter", "hour_start", "nowcast")
+    columns = [F.when(ok, weighted(w)).alias(name) for name, w in {"nowcast": nowcast, **more}.items()]
+    return d.select("location_id", "parameter", "hour_start", *columns)
 
 
 def nowcast_ozone(hours: DataFrame) -> DataFrame:

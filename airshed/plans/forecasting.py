@@ -17,8 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed import schemas
 from airshed.functions import levels
-from airshed.operators import forecast, requests, series, spatial, stations, weather
+from airshed.operators import forecast, merge, requests, rolling, series, spatial, stations, weather
 from airshed.plans import merged as merged_jobs
 from airshed.session import checkpoint_dir, cut_lineage, use_utc
 from airshed.sources import tables
@@ -31,9 +32,17 @@ FEATURES = series.MODEL_FEATURES
 
 def prepared(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Training frame with hold-out marks, checkpointed."""
-    use_utc(spark)
-    deduped = merged_jobs.merged_dedupe(spark, data_dir)
-    return cut_lineage(forecast.mark_holdout(forecast.training_frame(deduped, target), HORIZON))
+    return marked(station_days(spark, data_dir), target)
+
+
+def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table with one row per station and day, sub-indices included, so that any of its indices can be a target."""
+    columns = merge.DEDUPED_COLUMNS + schemas.SUB_INDEX_COLUMNS
+    return merge.dedupe_most_complete(merged_jobs.merged_from(spark, data_dir), columns=columns)
+
+
+def marked(days: DataFrame, target: str) -> DataFrame:
+    return cut_lineage(forecast.mark_holdout(forecast.training_frame(days, target), HORIZON))
 
 
 def train(frame: DataFrame, ridge: float = forecast.RIDGE, max_order: int = forecast.LAGS) -> dict[str, DataFrame]:
@@ -127,6 +136,44 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = 11) -> Da
     return names.join(rise, "feature", "left").select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
 
 
+def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each model's one-day-ahead forecast for every station and day but a station's first.
+
+    All forecasts use only days before the one forecast, of any station; so do the weights of the blend.
+    """
+    frame = prepared(spark, data_dir)
+    models = cut_lineage(forecast.fit_tabular(frame, FEATURES))
+    by_station = cut_lineage(rolling.station_forecasts(frame))
+    asked = frame.join(by_station.select("item_id", "timestamp"), ["item_id", "timestamp"], "left_semi")
+    by_table = cut_lineage(forecast.predict_tabular(models, asked, FEATURES))
+    blended = forecast.blend(by_table, by_station, forecast.blend_sums(by_table, by_station, frame))
+    found = rolling.residuals({"tabular": by_table, "arima": by_station, "ensemble": blended}, frame)
+    return found.select(
+        F.col("item_id").alias("station_id"), F.col("timestamp").alias("date"), "model", F.col("target").cast("int").alias("observed"),
+        F.col("prediction").alias("forecast"), "residual", F.col("item_mae").alias("station_mae"),
+    )
+
+
+# Settings of ``train`` by target, where they differ from the default. Ozone follows the season more than its last days.
+TARGET_SETTINGS = {"o3_aqi": {"max_order": 7}}
+
+
+def pollutant_forecast_training(spark: SparkSession, data_dir: str, targets: list[str] = schemas.SUB_INDEX_COLUMNS) -> DataFrame:
+    """Train, score and publish next-day models of each pollutant's own index.
+
+    The merged table is built once; each target then has its own rows, models and bundle.
+    """
+    use_utc(spark)
+    days = cut_lineage(station_days(spark, data_dir))
+    boards = None
+    for target in targets:
+        result = train(marked(days, target), **TARGET_SETTINGS.get(target, {}))
+        publish(spark, result, data_dir, model_root(spark), target)
+        board = result["scores"].select(F.lit(target).alias("target"), "model", "n", "rmse", "mae", "mse", "rank", "is_best")
+        boards = board if boards is None else boards.unionByName(board)
+    return boards
+
+
 # ------------------------------------------------------------ bundles ----
 
 BUNDLE_TABLES = ("tabular", "blend", "stations", "scores")

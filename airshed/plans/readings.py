@@ -114,6 +114,14 @@ def nowcast_pm(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.nowcast_pm(readings.continuous_hours(parsed, ["pm25", "pm10"]))
 
 
+def nowcast_pm_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 and PM10 NowCast with the EPA's newest-first weighting, beside the oldest-first one."""
+    use_utc(spark)
+    hours = readings.continuous_hours(hourly.parse_utc(tables.readings(spark, data_dir)), ["pm25", "pm10"])
+    both = readings.nowcast_pm(hours, nowcast_epa="newest")
+    return both.select("location_id", "parameter", "hour_start", "nowcast_epa", F.col("nowcast").alias("nowcast_oldest_first"))
+
+
 def nowcast_ozone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly ozone NowCast per monitor."""
     use_utc(spark)

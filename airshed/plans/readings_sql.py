@@ -107,6 +107,12 @@ SELECT location_id, parameter, hour_start,
   END AS nowcast
 FROM weighted"""
 
+_NEWEST_FIRST = """CASE WHEN slot >= 11 AND recent >= 2 THEN
+    list_sum(list_transform(v, lambda x: pow(w, slot - x.s) * x.c)) / list_sum(list_transform(v, lambda x: pow(w, slot - x.s)))
+  END AS nowcast_epa"""
+
+NOWCAST_PM_EPA_SQL = NOWCAST_PM_SQL.replace("END AS nowcast", f"END AS nowcast_oldest_first, {_NEWEST_FIRST}")
+
 NOWCAST_OZONE_SQL = "WITH " + PARSED_READINGS_CTE + "," + _hours_cte("'o3'") + """,
 m AS (
   SELECT *, CASE WHEN count(value) OVER w8 = 8 THEN avg(value) OVER w8 END AS m8 FROM hours

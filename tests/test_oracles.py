@@ -71,6 +71,7 @@ PAIRS = {
     "reading_order": (readings.reading_order, readings_sql.READING_ORDER_SQL),
     "readings_resample": (readings.readings_resample, readings_sql.READINGS_RESAMPLE_SQL),
     "nowcast_pm": (readings.nowcast_pm, readings_sql.NOWCAST_PM_SQL),
+    "nowcast_pm_epa": (readings.nowcast_pm_epa, readings_sql.NOWCAST_PM_EPA_SQL),
     "nowcast_ozone": (readings.nowcast_ozone, readings_sql.NOWCAST_OZONE_SQL),
     "late_file_report": (readings.late_file_report, readings_sql.LATE_FILE_REPORT_SQL),
     "month_completeness": (readings.month_completeness, readings_sql.MONTH_COMPLETENESS_SQL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from airshed.plans import air_quality, merged, readings, sites
 
 
@@ -43,3 +45,8 @@ def test_single_monitor_filter_is_pushed_down(spark, sf0001):
     df = readings.readings_scan(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "location_id" in text and "7331" in text
+
+
+@pytest.mark.parametrize("job", [readings.readings_resample, readings.nowcast_pm, readings.nowcast_ozone])
+def test_hourly_series_scan_readings_once(spark, sf0001, job):
+    assert plan(job(spark, sf0001)).count("FileScan") == 1
