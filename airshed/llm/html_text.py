@@ -6,7 +6,8 @@ all it holds on a page over the site's pages, from 0 (the same everywhere, as in
 menus, however many texts they have) to 1 (different on each page). Nodes of low
 importance are removed from every page of the host, inside its article too.
 Copies of a page count once. Branches whose tag, role or class says that they
-are menus, adverts, comments or the like go on any host.
+are menus, adverts, comments or the like go on any host. A class or id can mislead: where such
+branches, or a form around the page, would leave no paragraph, the one that holds the article stays.
 
 The tree is never gathered whole: Spark counts the contents of each host and node,
 and pages get back the nodes of their own host that are to go.
@@ -28,13 +29,17 @@ from airshed.llm.text import raw_texts, stored
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 5  # on fewer pages a node says nothing about the site
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template iframe object svg math head title select textarea button form nav header footer aside menu dialog".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+HIDDEN = frozenset("script style noscript template iframe object svg head title select textarea button form nav header footer aside menu dialog".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img "
+                   "math mi mn mo mrow ms mspace mtext msup msub msubsup mfrac msqrt mroot mstyle semantics".split())
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar|widget\w*|related|share|social|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|reply|pagination|pager|tags|skip|login|search)(?:$|[\s_-])",
     re.I,
 )
+STATED = re.compile(r"(?:^|(?<=\s))(?:has|no|non|with|without)-\S+", re.I)  # classes that say what a page has around its text
+COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)", re.I)
+PARAGRAPHS = 3  # without an article or heading, a branch needs so many to be the main text
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -44,29 +49,51 @@ CLOSES_P = frozenset(
 class Blocks(HTMLParser):
     """Texts of a page's blocks in page order, each with its presentation node.
 
-    ``found`` has ``(node, text)``; ``hidden`` branches are left out. White
+    ``found`` has ``(node, text)``; hidden branches are left out. White
     space inside a block is one blank. Unclosed elements end where HTML says.
+
+    Some branches are hidden for sure, by their tag. Those ``doubted``, by a name or as a form, are
+    numbered, and each block knows the ones around it until the whole page is read.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, node, hidden, in an article
-        self.found: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []  # tag, node, hidden, in an article, doubted branches
+        self.blocks: list[tuple[str, str, str, tuple[int, ...]]] = []  # tag, node, text, doubted branches
+        self.articles: set[int] = set()  # doubted branches with an article or main heading, if they aren't comments
+        self.comments: set[int] = set()
+        self.doubted = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self.flush()
+        self.found = [(node, text) for _, node, text, around in self.shown() if not around]
+
+    def shown(self) -> list[tuple[str, str, str, tuple[int, ...]]]:
+        """The blocks, with the doubted branch that holds the main text no longer around them where no paragraph is left otherwise."""
+        blocks = self.blocks
+        while not any(tag == "p" and not around for tag, _, _, around in blocks):
+            held: dict[int, list[int]] = {}
+            for tag, _, text, around in blocks:
+                if around and tag == "p":
+                    held.setdefault(around[0], []).append(len(text))
+            held = {k: n for k, n in held.items() if k not in self.comments and (k in self.articles or len(n) >= PARAGRAPHS)}
+            if not held:
+                break
+            main = max(held, key=lambda k: sum(held[k]))
+            blocks = [(tag, node, text, around[1:] if around[:1] == (main,) else around) for tag, node, text, around in blocks]
+        return blocks
 
     @property
-    def top(self) -> tuple[str, str, bool, bool]:
-        return self.open[-1] if self.open else ("", "", False, False)
+    def top(self) -> tuple[str, str, bool, bool, tuple[int, ...]]:
+        return self.open[-1] if self.open else ("", "", False, False, ())
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            block = next((o for o in reversed(self.open) if o[0] not in INLINE), ("", "", False, False))
-            self.found.append((block[1], text))
+            block = next((o for o in reversed(self.open) if o[0] not in INLINE), ("", "", False, False, self.top[4]))
+            self.blocks.append((block[0], block[1], text, block[4]))
 
     def pop_to(self, at: int) -> None:
         if any(o[0] not in INLINE for o in self.open[at:]):
@@ -91,13 +118,20 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         known = dict(attrs)
-        label = " ".join(filter(None, (known.get("class"), known.get("id"))))
-        _, node, hidden, article = self.top
+        label = STATED.sub("", " ".join(filter(None, (known.get("class"), known.get("id")))))
+        _, node, hidden, article, around = self.top
         # an article's own header holds its title
-        hidden = hidden or (tag in HIDDEN and not (article and tag == "header")) or "hidden" in known or known.get("role") in ROLES
-        hidden = hidden or (tag not in ("html", "body", "article", "main") and bool(label) and bool(BOILERPLATE.search(label)) and not (article and tag == "header"))
+        hidden = hidden or (tag in HIDDEN and tag != "form" and not (article and tag == "header")) or "hidden" in known or known.get("role") in ROLES
+        named = tag not in ("html", "body", "article", "main") and bool(label) and bool(BOILERPLATE.search(label)) and not (article and tag == "header")
+        if not hidden and (named or tag == "form"):
+            self.doubted += 1
+            around = (*around, self.doubted)
+            if COMMENTS.search(label):
+                self.comments.add(self.doubted)
+        if tag in ("article", "main", "h1") and not hidden:
+            self.articles.update(around)
         style = tag if not known.get("class") else f"{tag}.{'.'.join(sorted(known['class'].split()))}"
-        self.open.append((tag, node if tag in INLINE else f"{node}/{style}", hidden, article or tag in ("article", "main")))
+        self.open.append((tag, node if tag in INLINE else f"{node}/{style}", hidden, article or tag in ("article", "main"), around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
