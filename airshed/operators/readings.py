@@ -116,14 +116,14 @@ def continuous_hours(parsed: DataFrame, parameters: list[str]) -> DataFrame:
     return out.withColumn("slot", slot).drop("_a")
 
 
-def nowcast_pm(hours: DataFrame, nowcast: str = "oldest", **more: str) -> DataFrame:
+def nowcast_pm(hours: DataFrame, weighting: str = "oldest", **more: str) -> DataFrame:
     """NowCast of PM over the last 12 hourly slots.
 
     With max and min over the slots that have a value, ``w = max(0.5, 1 - (max
     - min) / max)`` (1 when ``max <= 0``), and slot ``i`` weighs ``w ** i``.
     By default ``i = 0`` is the **oldest** slot, which gives the oldest hour
     the most weight; this is not the EPA NowCast, which favours the newest
-    hour -- pass ``"newest"`` for that.  Each further keyword adds a column of
+    hour -- pass ``weighting="newest"`` for that.  Each further keyword adds a column of
     that name with its own weighting, such as ``nowcast_epa="newest"``.  Null before 12 slots exist
     or when fewer than 2 of the last 3 slots have a value.
 
@@ -138,10 +138,10 @@ def nowcast_pm(hours: DataFrame, nowcast: str = "oldest", **more: str) -> DataFr
     cmax, cmin = F.greatest(*cs), F.least(*cs)
     d = d.withColumn("_w", F.when(cmax <= 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.5), F.lit(1.0) - (cmax - cmin) / cmax)))
 
-    def weighted(weighting: str) -> Column:
+    def weighted(favoured: str) -> Column:
         num, den = F.lit(0.0), F.lit(0.0)
         for i, ci in enumerate(cs):
-            k = i if weighting == "oldest" else 11 - i
+            k = i if favoured == "oldest" else 11 - i
             weight = F.pow(F.col("_w"), F.lit(float(k)))
             num = num + F.when(ci.isNotNull(), weight * ci).otherwise(F.lit(0.0))
             den = den + F.when(ci.isNotNull(), weight).otherwise(F.lit(0.0))
@@ -149,7 +149,7 @@ def nowcast_pm(hours: DataFrame, nowcast: str = "oldest", **more: str) -> DataFr
 
     recent = sum((ci.isNotNull().cast("int") for ci in cs[9:]), F.lit(0))
     ok = (F.col("slot") >= 11) & (recent >= 2)
-    columns = [F.when(ok, weighted(w)).alias(name) for name, w in {"nowcast": nowcast, **more}.items()]
+    columns = [F.when(ok, weighted(w)).alias(name) for name, w in {"nowcast": weighting, **more}.items()]
     return d.select("location_id", "parameter", "hour_start", *columns)
 
 
