@@ -213,26 +213,48 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
+def groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """For each distinct ``fingerprint``: its ``component`` (a fingerprint) and ``component_id`` (smallest ``doc_id`` there)."""
+    leaves = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    found = components(links(leaves.withColumn("node", F.col("fingerprint")), max_bits)).withColumnRenamed("node", "fingerprint")
+    placed = leaves.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    return placed.join(least, "component").select("fingerprint", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
     document's own included. Null and empty texts have fingerprint 0 and are
-    linked like any other. Repeated rows stay repeated; a null ``doc_id`` is
-    never a component's id, and is null there only if all reachable ids are.
+    linked like any other. Repeated rows stay repeated. Documents without an id
+    link others too, but a null is a component's id only if all ids there are.
     """
     prints = cut_lineage(fingerprints(docs, shingle))
-    leaves = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = components(links(leaves.where("node IS NOT NULL"), max_bits))
-    placed = leaves.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(placed, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups(prints, max_bits), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def nameless(docs: DataFrame, shingle: int) -> DataFrame:
+    """The rows without an id, each whole in ``row``, with their ``fingerprint``."""
+    rows = docs.where("doc_id IS NULL").select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = np.array([fingerprint(x, shingle) for x in raw_texts(b.column(1))], np.uint64)
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found.view(np.int64))], ["row", "fingerprint"])
+
+    return rows.mapInArrow(hashed, f"row {rows.schema['row'].dataType.simpleString()}, fingerprint long")
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Documents without an id are kept. Rows repeated under one id are kept once.
+    A group whose documents all lack an id keeps any one of them. Rows repeated
+    under one id are kept once.
     """
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    prints = cut_lineage(fingerprints(docs, shingle))
+    placed = cut_lineage(groups(prints, max_bits))
+    first = placed.select(F.col("component_id").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    known = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    unknown = nameless(docs, shingle).join(placed.where("component_id IS NULL"), "fingerprint").dropDuplicates(["component"])
+    return known.union(unknown.select("row.*"))

@@ -71,6 +71,21 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_link_others_and_are_kept_once(spark):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 60).split()) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]), (5, texts[2]), (5, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("kept"))
+    kept = simhash.keep_first(docs).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(texts[0], 0), (texts[1], 4), (texts[2], 5), (texts[3], 0)])
+    assert {r.row for r in kept} == {"kept"}
+
+    base = simhash.fingerprint(texts[0].encode())  # 0 - 1 - 2, where only the middle one lacks an id
+    signed = [x - (x >> 63 << 64) for x in (base, base ^ 0xF, base ^ 0xFF)]
+    prints = spark.createDataFrame(list(zip((9, None, 3), signed)), "doc_id long, fingerprint long")
+    assert {r.component_id for r in simhash.groups(prints).collect()} == {3}
+
+
 def test_fingerprints_follow_paragraphs(spark):
     texts = ["a b c\nd e f\ng", "g\na b c\nd e f", "a b c\nd e f", "a b c\nd e g\ng", "", None]
     v = {r.doc_id: r for r in documents(spark, texts).select("doc_id", fingerprints.text_vector(F.col("text")).alias("v")).collect()}
@@ -182,6 +197,27 @@ def test_benchmark_matches_equal_plain_alignment(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(60)) - {d for d, _ in want}
 
 
+def test_short_items_match_word_for_word(spark):
+    """Made-up questions; some texts only hold a part of one or continue its last word."""
+    items = ["What is the capital of Australia?", "name the longest river", "Yes", "Name the longest"]
+    texts = ["Quiz: what is  the capital\nof AUSTRALIA? Canberra.", "What is the capital of Austria?", "rename the longest rivers", "Name the longest river.", "yes", "Yes, of course"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 0, 0), (3, 1, 0), (3, 3, 0), (4, 2, 0)]
+    assert {r.doc_id for r in decontamination.without_matches(documents(spark, texts), benchmark).collect()} == {1, 2, 5}
+
+
+def test_items_that_open_alike_are_searched_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_HITS", 20_000)
+    opening = "read the following passage and answer the question below in one short sentence "
+    items = [(i, opening + f"number {i:04} about the year {i * 7919 % 3001:04}") for i in range(500)]
+    block = decontamination.Benchmark(items)
+    text, _ = decontamination.codes([opening * 30 + items[123][1]])
+    assert max(len(item) for item, _ in block.hits(text)) <= 20_000
+    best = min(block.matches(text), key=lambda m: m[3])
+    assert best[0] == 123 and best[3] == 0 and best[2] == len(text)
+
+
 def test_benchmark_search_of_odd_rows(spark):
     docs = odd_documents(spark)
     items = spark.createDataFrame([(1, "A made-up benchmark passage that is long enough to be looked for in texts.")], "item_id long, text string")
