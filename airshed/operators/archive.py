@@ -57,22 +57,28 @@ def calendar(start: str, end: str) -> Column:
 
 
 def month_completeness(readings: DataFrame, start: str, end: str) -> DataFrame:
-    """Per location and calendar month, the days with no held file.
+    """Per location and calendar month of the range, the days with no held file.
 
-    The calendar (days of the range) times the locations is the output's own
-    size; held days are marked by an equi-join on (location, day).
+    The held days of a month are the bits of one number per location, so the
+    readings are scanned once and each location ends up as one short row.
     """
-    held = held_files(readings).select("location_id", "day").filter(F.col("day").isNotNull()).distinct()
-    locs = readings.select("location_id").distinct()
-    days = locs.select("location_id", F.explode(calendar(start, end)).alias("day"))
-    marked = days.join(held.withColumn("_held", F.lit(True)), ["location_id", "day"], "left")
-    per = marked.groupBy("location_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_held").isNull(), F.dayofmonth("day")))).alias("missing_days"),
-        F.min(F.when(F.col("_held").isNull(), F.col("day"))).alias("first_missing"),
-        F.max(F.when(F.col("_held").isNull(), F.col("day"))).alias("last_missing"),
+    month = F.trunc("day", "month")
+    bits = held_files(readings).groupBy("location_id", month.alias("month")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("day"))).alias("held")
     )
+    # a location whose files have no readable day has a null month and still gets its rows
+    held = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "held")))
+    by_month = bits.groupBy("location_id").agg(F.map_from_entries(held).alias("held"))
+    a, b = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    months = F.when(a <= b, F.sequence(F.trunc(a, "month"), F.trunc(b, "month"), F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
+    per = by_month.select("location_id", "held", F.explode(months).alias("first_day"))
+    days = F.sequence(F.greatest("first_day", a), F.least(F.last_day("first_day"), b))
+    mask = F.coalesce(F.try_element_at("held", F.col("first_day")), F.lit(0))
+    missing = F.filter(days, lambda d: F.getbit(mask, F.dayofmonth(d)) == 0)
+    per = per.select("location_id", F.year("first_day").alias("year"), F.month("first_day").alias("month"), missing.alias("missing"))
     return per.select(
-        "location_id", "year", "month", F.size("missing_days").alias("n_missing"), "missing_days", "first_missing", "last_missing"
+        "location_id", "year", "month", F.size("missing").alias("n_missing"), F.transform("missing", F.dayofmonth).alias("missing_days"),
+        F.array_min("missing").alias("first_missing"), F.array_max("missing").alias("last_missing"),
     )
 
 

@@ -145,13 +145,16 @@ def location_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after hourly gap filling per monitor, and the net change."""
+    """Rows before and after hourly gap filling per monitor, and the net change.
+
+    Counted from each group's rows and the hours that it has, without filling any gap.
+    """
     use_utc(spark)
-    parsed = hourly.parse_utc(tables.readings(spark, data_dir))
-    before = parsed.groupBy("location_id").agg(F.count(F.lit(1)).alias("rows_before"))
-    grid = hourly.fill_missing_hours(hourly.co_partition(parsed))
-    after = grid.groupBy("location_id").agg(F.count(F.lit(1)).alias("rows_after"))
-    out = before.join(after, "location_id", "left").withColumn("rows_after", F.coalesce("rows_after", F.lit(0)))
+    groups = hourly.parse_utc(tables.readings(spark, data_dir)).groupBy(*hourly.GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_count(F.bit_or(hourly.hour_bit(F.col("hour")))).alias("hours")
+    )
+    filled = F.when(F.col("n") > 1, F.col("n") + 24 - F.col("hours")).otherwise(0)
+    out = groups.groupBy("location_id").agg(F.sum("n").alias("rows_before"), F.sum(filled).alias("rows_after"))
     return out.select("location_id", "rows_before", "rows_after", (F.col("rows_after") - F.col("rows_before")).alias("added"))
 
 

@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed import schemas
 from airshed.functions import aqi as aqi_fn
-from airshed.operators import agreement, bulletin, features, quality, revisions, summaries
-from airshed.session import checkpoint_dir, use_utc
+from airshed.operators import adjusted, agreement, bulletin, drift, episodes, features, quality, revisions, stations, summaries, user_warnings
+from airshed.plans import air_quality, merged
+from airshed.session import checkpoint_dir, stored, use_utc
 from airshed.sources import tables
 
 
@@ -54,3 +56,30 @@ def city_daily_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = aqi_fn.score_features(features.daily_features(readings))
     scale, landmarks = (tables.read_table(spark, data_dir, t) for t in ("advice_levels", "city_landmarks"))
     return bulletin.city_bulletin(daily, cities, scale, landmarks)
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional episodes of unhealthy air: when each began, how far it spread and how bad it got."""
+    return episodes.episodes(air_quality.daily_aqi(spark, data_dir), tables.monitor_sites(spark, data_dir))
+
+
+def user_air_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day, the followed cities with unhealthy air, worst first."""
+    cities = tables.cities(spark, data_dir)
+    return user_warnings.user_warnings(tables.profile_updates(spark, data_dir), cities, air_quality.daily_aqi(spark, data_dir))
+
+
+def input_drift_report(spark: SparkSession, data_dir: str, baseline: int = 2023, year: int = 2024) -> DataFrame:
+    """Each model input month by month against the year that models are trained on."""
+    features = [*schemas.WEATHER_VALUE_COLUMNS, "frshtt", *schemas.DAILY_FEATURES]
+    return drift.monthly_drift(merged.merged_dedupe(spark, data_dir), features, baseline, year)
+
+
+def weather_adjusted_change(spark: SparkSession, data_dir: str, years: tuple[int, int] = (2023, 2024)) -> DataFrame:
+    """How much each monitor's air changed between two years once weather and season are taken out."""
+    weather = tables.weather(spark, data_dir)
+    bridge = stored(stations.bridge(weather, tables.monitor_sites(spark, data_dir)).select("station_id", "location_id", "distance_m"))
+    use_utc(spark)
+    readings = tables.readings(spark, data_dir).join(bridge.select("location_id").distinct(), "location_id", "left_semi")
+    scored = aqi_fn.score_features(features.daily_features(readings))
+    return adjusted.adjusted_change(scored, weather, bridge, ["aqi", *schemas.SUB_INDEX_COLUMNS], years)

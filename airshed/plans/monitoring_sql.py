@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from airshed import schemas
 from airshed.functions.aqi import EPA_2018_BANDS
 from airshed.plans import air_quality_sql as aq
 from airshed.plans.air_quality import SMOKE_PEAK_BANDS
+from airshed.plans.merged_sql import MERGED_DEDUPE_SQL
 from airshed.plans.sites_sql import haversine_sql
 
 READINGS_QUALITY_REPORT_SQL = "WITH " + aq.PARSED_READINGS_CTE.replace("WHERE utc_time IS NOT NULL", "") + """,
@@ -88,3 +90,59 @@ FROM ({aq.DAILY_AQI_SQL}) d JOIN cities c ON CAST(d.location_id AS VARCHAR) = c.
 LEFT JOIN city_landmarks m ON m.city = c.name
 LEFT JOIN advice_levels s ON s.aqi_from = (SELECT max(aqi_from) FROM advice_levels WHERE aqi_from <= d.aqi)
 WHERE d.aqi IS NOT NULL"""
+
+
+POLLUTION_EPISODES_SQL = f"""
+WITH RECURSIVE fixed AS (SELECT * FROM monitor_sites WHERE NOT is_mobile AND latitude IS NOT NULL AND longitude IS NOT NULL),
+nodes AS (
+  SELECT row_number() OVER (ORDER BY d.date, d.location_id) AS id, d.location_id, d.date, d.aqi, f.latitude, f.longitude
+  FROM ({aq.DAILY_AQI_SQL}) d JOIN fixed f ON f.location_id = d.location_id WHERE d.aqi > 100
+),
+links AS (
+  SELECT a.id AS a, b.id AS b FROM nodes a JOIN nodes b ON b.date BETWEEN a.date - INTERVAL 1 DAY AND a.date + INTERVAL 1 DAY
+  WHERE a.location_id = b.location_id OR {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 16100
+),
+reached AS (SELECT id AS root, id FROM nodes UNION SELECT r.root, l.b FROM reached r JOIN links l ON l.a = r.id),
+placed AS (SELECT n.*, r.episode FROM nodes n JOIN (SELECT id, min(root) AS episode FROM reached GROUP BY id) r USING (id))
+SELECT first(location_id ORDER BY aqi DESC, date, location_id) AS peak_location_id, first(date ORDER BY aqi DESC, date, location_id) AS peak_date,
+  max(aqi) AS peak_aqi, min(date) AS start_date, max(date) AS end_date, count(DISTINCT location_id) AS n_monitors, count(*) AS n_monitor_days
+FROM placed GROUP BY episode"""
+
+USER_AIR_WARNINGS_SQL = f"""
+WITH bad AS (
+  SELECT c.name AS city, d.date, max(d.aqi) AS aqi, arg_max(d.level, d.aqi) AS level
+  FROM ({aq.DAILY_AQI_SQL}) d JOIN cities c ON c.location_id = CAST(d.location_id AS VARCHAR) WHERE d.aqi > 100 GROUP BY ALL
+),
+lists AS (SELECT * FROM profile_updates WHERE city IS NULL AND pref_key = 'cities'),
+newest AS (
+  SELECT l.user_id, b.date, arg_max(l.pref_value, (l.updated_at, l.update_id)) AS value
+  FROM lists l JOIN (SELECT DISTINCT date FROM bad) b ON l.updated_at < b.date GROUP BY ALL
+),
+items AS (
+  SELECT user_id, date, unnest(CASE json_type(value) WHEN 'ARRAY' THEN CAST(value AS JSON[]) WHEN 'VARCHAR' THEN [CAST(value AS JSON)] ELSE [] END) AS item
+  FROM newest WHERE json_valid(value)
+),
+wanted AS (SELECT DISTINCT user_id, date, item ->> '$' AS city FROM items WHERE json_type(item) = 'VARCHAR')
+SELECT user_id, date, list({{'city': city, 'aqi': aqi, 'level': level}} ORDER BY aqi DESC, city) AS warnings
+FROM wanted JOIN bad USING (city, date) GROUP BY user_id, date"""
+
+_INPUTS = [*schemas.WEATHER_VALUE_COLUMNS, "frshtt", *schemas.DAILY_FEATURES]
+_LONG = " UNION ALL ".join(f"SELECT '{c}' AS feature, date, TRY_CAST({c} AS DOUBLE) AS v FROM deduplicated" for c in _INPUTS)
+
+INPUT_DRIFT_REPORT_SQL = f"""
+WITH deduplicated AS MATERIALIZED ({MERGED_DEDUPE_SQL}),
+cells AS MATERIALIZED (SELECT feature, CAST(date AS DATE) AS date, CASE WHEN NOT isnan(v) THEN v END AS v FROM ({_LONG})),
+months AS (SELECT DISTINCT feature, date_trunc('month', date) AS month FROM cells WHERE year(date) = 2024),
+both_sides AS (
+  SELECT m.feature, m.month, c.v, year(c.date) = 2023 AS old
+  FROM months m JOIN cells c ON c.feature = m.feature AND (year(c.date) = 2023 OR date_trunc('month', c.date) = m.month)
+),
+shares AS (
+  SELECT feature, month, count(v) FILTER (old) OVER (PARTITION BY feature, month ORDER BY v) / nullif(count(v) FILTER (old) OVER (PARTITION BY feature, month), 0)
+    - count(v) FILTER (NOT old) OVER (PARTITION BY feature, month ORDER BY v) / nullif(count(v) FILTER (NOT old) OVER (PARTITION BY feature, month), 0) AS gap
+  FROM both_sides WHERE v IS NOT NULL
+)
+SELECT feature, CAST(month AS DATE) AS month, count(v) FILTER (old) AS n_baseline, count(v) FILTER (NOT old) AS n,
+  count(*) FILTER (NOT old AND v IS NULL) / count(*) FILTER (NOT old) AS null_share,
+  (SELECT max(abs(gap)) FROM shares s WHERE s.feature = b.feature AND s.month = b.month) AS distance
+FROM both_sides b GROUP BY feature, month"""

@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import itertools
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed import schemas
-from airshed.functions import levels
+from airshed.functions import levels, timeparse
 from airshed.operators import archive, features, hourly, merge, stations
-from airshed.session import use_utc
+from airshed.session import stored, use_utc
 from airshed.sources import csv_files, tables
 
 
@@ -100,33 +102,49 @@ def run_merged_pipeline(spark: SparkSession, data_dir: str, out_root: str,
     return reuse_stage(spark, os.path.join(base, "merged"), lambda: merge.merge(weather, bridge, aqi.drop("aqi_category")))
 
 
-def ingest_archive(spark: SparkSession, listing: DataFrame, archive_root: str, store_root: str) -> dict:
+MANIFEST_SCHEMA = "path string, batch string, n_rows long"
+READING_FILE = T.StructType([f for f in schemas.READINGS.fields if f.name in schemas.READING_FILE_COLUMNS])
+STORED_READINGS = READING_FILE.simpleString()[7:-1].replace(":", " ") + ", file_name string, landed_at timestamp, file_day date, batch string"
+
+
+def _manifest(spark: SparkSession, store_root: str) -> DataFrame:
+    path = os.path.join(store_root, "manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path) if _exists(spark, path) else spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def ingest_archive(spark: SparkSession, listing: DataFrame, archive_root: str, store_root: str, files_per_batch: int = 20_000) -> dict:
     """Load archive files not loaded before into the readings store.
 
-    The manifest (``store_root/manifest``) lists every loaded path.  New valid
-    listed paths are read as CSV with columns aligned by header; their rows
-    are appended to ``store_root/readings`` partitioned by location and file
-    day, and the paths to the manifest.  A rerun after success loads nothing.
-    Unreadable files are skipped and counted.
+    New valid listed paths are read as CSV with columns aligned by header, a
+    bounded number at a time. Each batch goes to a folder of its own under
+    ``store_root/readings``, partitioned by location and file day, and counts
+    once ``store_root/manifest`` names its files: a run that fails in between
+    leaves rows that :func:`archived_readings` never reads, and the next run
+    loads those files again. Unreadable files are skipped, counted and retried.
     """
-    manifest_path = os.path.join(store_root, "manifest")
-    valid = archive.parse_listing(listing).select("path", "location_id", "day").distinct()
-    loaded = spark.read.parquet(manifest_path).select("path") if _exists(spark, manifest_path) else None
-    new = valid if loaded is None else valid.join(loaded, "path", "left_anti")
-    paths = [os.path.join(archive_root, r["path"]) for r in new.select("path").collect()]
-    if not paths:
-        return {"new_files": 0, "rows": 0, "skipped": 0}
-    schema = T.StructType([f for f in schemas.READINGS.fields if f.name in schemas.READING_FILE_COLUMNS])
-    rows = csv_files.read_by_header(spark, paths, schema, glob=None)
-    rel = F.regexp_extract(F.col("source_file"), archive.PATH_PATTERN.lstrip("^").replace("$", "") + "$", 0)
-    rows = rows.withColumn("file_name", rel).withColumn("file_day", F.to_date(F.regexp_extract("file_name", r"-(\d{8})\.csv\.gz$", 1), "yyyyMMdd"))
-    batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    out = rows.drop("source_file").withColumn("landed_at", F.current_timestamp())
-    out.write.mode("append").partitionBy("location_id", "file_day").parquet(os.path.join(store_root, "readings"))
-    read_files = rows.select("file_name").distinct()
-    done = new.join(read_files.withColumnRenamed("file_name", "path"), "path", "left_semi")
-    done.select("path", F.lit(batch).alias("batch")).write.mode("append").parquet(manifest_path)
-    return {"new_files": len(paths), "rows": out.count(), "skipped": len(paths) - done.count()}
+    valid = archive.parse_listing(listing).select("path").distinct()
+    new = stored(valid.join(_manifest(spark, store_root), "path", "left_anti"))
+    total = {"new_files": 0, "rows": 0, "skipped": 0}
+    for paths in itertools.batched((r["path"] for r in new.toLocalIterator()), files_per_batch):
+        batch = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+        rows = csv_files.read_by_header(spark, [os.path.join(archive_root, p) for p in paths], READING_FILE, glob=None)
+        name = F.regexp_extract("source_file", archive.PATH_PATTERN.lstrip("^"), 0)
+        rows = rows.withColumn("file_name", name).withColumn("file_day", timeparse.file_day("file_name")).drop("source_file")
+        folder = os.path.join(store_root, "readings", f"batch={batch}")
+        rows.withColumn("landed_at", F.current_timestamp()).write.partitionBy("location_id", "file_day").parquet(folder)
+        loaded = spark.read.schema("file_name string").parquet(folder).groupBy(F.col("file_name").alias("path"))
+        loaded = stored(loaded.agg(F.count(F.lit(1)).alias("n_rows")).select("path", F.lit(batch).alias("batch"), "n_rows"))
+        loaded.write.mode("append").parquet(os.path.join(store_root, "manifest"))
+        counts = loaded.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows")).first()
+        for key, n in zip(total, (len(paths), counts["rows"], len(paths) - counts["files"])):
+            total[key] += n
+    return total
+
+
+def archived_readings(spark: SparkSession, store_root: str) -> DataFrame:
+    """The readings of all files that the manifest of :func:`ingest_archive` names."""
+    batches = _manifest(spark, store_root).select("batch").distinct()
+    return spark.read.schema(STORED_READINGS).parquet(os.path.join(store_root, "readings")).join(batches, "batch", "left_semi").drop("batch")
 
 
 def plan_missing_files(spark: SparkSession, data_dir: str, ledger_root: str, start: str, end: str) -> DataFrame:

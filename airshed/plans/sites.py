@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +78,8 @@ def weather_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_list(spark: SparkSession, data_dir: str, years=(2024,)) -> DataFrame:
     """Distinct stations with weather in the given years and their distinct day count."""
-    w = tables.weather(spark, data_dir).filter(F.year("date").isin(list(years)))
+    spans = [F.col("date").between(datetime.date(y, 1, 1), datetime.date(y, 12, 31)) for y in years]  # the scan can use these
+    w = tables.weather(spark, data_dir).filter(functools.reduce(operator.or_, spans, F.lit(False)))
     return w.groupBy("station_id").agg(F.count_distinct("date").alias("n_days"))
 
 

@@ -1,12 +1,14 @@
 """Structured Streaming jobs over landed reading files.
 
 Reading files land in a folder, usually a day after the local day they cover,
-sometimes weeks late, and now and then a second time.  Three jobs consume
+sometimes weeks late, and now and then a second time.  These jobs consume
 them:
 
 - :func:`start_ingest` takes in each file once (the rows of its first
   landing), however late, and appends the parsed rows to a readings store.
-- :func:`start_latest` keeps each sensor's latest reading current.
+- :func:`start_latest` keeps each sensor's latest reading current,
+  :func:`start_latest_by_parameter` that of each monitor and pollutant.
+- :func:`start_alerts` keeps the alerts of unhealthy air current.
 - :func:`start_daily_aqi` keeps the daily AQI table current, recomputing only
   the monitor-days touched by newly taken files.
 
@@ -19,6 +21,14 @@ of adding rows.  The file manifest (``file_name, first_landed``) is read only
 from batches before the current one.  There is no watermark: a backfilled
 file is taken whenever it arrives; a second landing of a taken file is
 ignored.
+
+Current tables
+--------------
+Batches write only the rows they change.  Every :data:`EPOCH` batches a new
+epoch folder begins with a snapshot of the table so far, and readers use the
+newest epoch whose snapshot is complete: one snapshot and at most that many
+deltas, however long the stream has run.  Nothing that a reader may be using is
+replaced or removed; epochs before the newest two can be archived at any time.
 """
 
 from __future__ import annotations
@@ -32,7 +42,11 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed import schemas
 from airshed.functions import aqi as aqi_fn
 from airshed.functions import levels, timeparse
-from airshed.operators import features, hourly, readings
+from airshed.operators import alerts, features, hourly, readings
+
+
+EPOCH = 100  # batches from one snapshot to the next
+SNAPSHOT = -1  # takes the place of a batch id, before all others
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -120,13 +134,20 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, mode: st
 LATEST_SCHEMA = "location_id bigint, sensors_id bigint, parameter string, utc_time timestamp, value double"
 
 
-def latest_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: one state row per sensor holding its latest reading."""
+LATEST_KEYS = ["location_id", "sensors_id"]
+
+
+def _usable(stream: DataFrame) -> DataFrame:
+    """Readings with a usable time and value."""
     parsed = stream.withColumn("utc_time", timeparse.utc_instant("datetime")).withColumn(
         "value", timeparse.clean_value("value")
     )
-    usable = parsed.filter(F.col("utc_time").isNotNull() & F.col("value").isNotNull())
-    return readings.latest_per_sensor(usable)
+    return parsed.filter(F.col("utc_time").isNotNull() & F.col("value").isNotNull())
+
+
+def latest_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: one state row per sensor holding its latest reading."""
+    return readings.latest_per_sensor(_usable(stream))
 
 
 def start_latest(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
@@ -142,23 +163,99 @@ def start_latest(spark: SparkSession, landing: str, out_root: str, checkpoint: s
     root = os.path.join(out_root, "latest")
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
+        _write_changes(updates, root, LATEST_SCHEMA, LATEST_KEYS, batch_id)
 
     return _start(latest_updates(read_landing(spark, landing, max_files_per_trigger)), run, checkpoint, available_now, "update")
 
 
-def _current(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest batch that wrote it."""
-    if not _exists(spark, root):
+def _epochs(spark: SparkSession, root: str) -> list[int]:
+    """Epochs whose snapshot is complete."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "epoch=*", f"batch={SNAPSHOT}", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getParent().getName().removeprefix("epoch=")) for f in found)
+
+
+def _write_changes(rows: DataFrame, root: str, schema: str, keys: list[str], batch_id: int) -> None:
+    """Write the rows that a batch changes; the first batch of an epoch writes a snapshot of all earlier ones before."""
+    spark, epoch = rows.sparkSession, batch_id // EPOCH
+    folder = os.path.join(root, f"epoch={epoch}")
+    if epoch not in _epochs(spark, root):
+        before = _current(spark, root, schema, keys, epoch * EPOCH)
+        before.write.mode("overwrite").parquet(os.path.join(folder, f"batch={SNAPSHOT}"))
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+
+
+def _current(spark: SparkSession, root: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Each key's row from the newest batch that wrote it, of all batches or those before ``before``."""
+    epochs = [e for e in _epochs(spark, root) if before is None or e * EPOCH < before]
+    if not epochs:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema + ", batch long").parquet(root)
+    df = spark.read.schema(schema + ", batch long").parquet(os.path.join(root, f"epoch={epochs[-1]}"))
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
     values = [c for c in df.columns if c not in keys and c != "batch"]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_r"))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 def read_latest(spark: SparkSession, out_root: str) -> DataFrame:
-    return _current(spark, os.path.join(out_root, "latest"), LATEST_SCHEMA, ["location_id", "sensors_id"])
+    return _current(spark, os.path.join(out_root, "latest"), LATEST_SCHEMA, LATEST_KEYS)
+
+
+PARAMETER_KEYS = ["location_id", "parameter"]
+
+
+def start_latest_by_parameter(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest reading of each monitor and lower-case parameter, over all its sensors.
+
+    Equal times are decided by the larger value, then the smaller sensor id. The
+    state holds one row per monitor and parameter.
+    """
+    root = os.path.join(out_root, "latest_by_parameter")
+    usable = _usable(read_landing(spark, landing, max_files_per_trigger)).withColumn("parameter", F.lower("parameter"))
+    order = F.struct("utc_time", "value", -F.col("sensors_id"))
+    newest = usable.groupBy(*PARAMETER_KEYS).agg(F.max_by(F.struct("sensors_id", "utc_time", "value"), order).alias("r"))
+
+    def run(updates: DataFrame, batch_id: int) -> None:
+        _write_changes(updates, root, LATEST_SCHEMA, PARAMETER_KEYS, batch_id)
+
+    return _start(newest.select(*PARAMETER_KEYS, "r.*"), run, checkpoint, available_now, "update")
+
+
+def read_latest_by_parameter(spark: SparkSession, out_root: str) -> DataFrame:
+    return _current(spark, os.path.join(out_root, "latest_by_parameter"), LATEST_SCHEMA, PARAMETER_KEYS)
+
+
+# ------------------------------------------------------------- alerts ----
+
+ALERT_SCHEMA = "location_id bigint, parameter string, started_at timestamp, last_high_at timestamp, peak double"
+ALERT_KEYS = ["location_id", "parameter", "started_at"]
+
+
+def start_alerts(spark: SparkSession, landing: str, out_root: str, checkpoint: str, limits: dict[str, float] = alerts.LIMITS,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the alerts of unhealthy air under ``out_root/alerts``, late readings included.
+
+    Each batch joins its high readings to the alerts so far of the same monitors
+    and writes only those that change. An alert that ends up in an earlier one
+    is written with an empty ``last_high_at``, which takes it off the table.
+    """
+    root = os.path.join(out_root, "alerts")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        high = alerts.high_readings(batch, limits).persist()
+        known = _current(batch.sparkSession, root, ALERT_SCHEMA, ALERT_KEYS, batch_id).filter("last_high_at IS NOT NULL")
+        known = known.join(high.select(*PARAMETER_KEYS).distinct(), PARAMETER_KEYS, "left_semi")
+        _write_changes(alerts.changes(known, high), root, ALERT_SCHEMA, ALERT_KEYS, batch_id)
+        high.unpersist()
+
+    return _start(read_landing(spark, landing, max_files_per_trigger), run, checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    return _current(spark, os.path.join(out_root, "alerts"), ALERT_SCHEMA, ALERT_KEYS).filter("last_high_at IS NOT NULL")
 
 
 # ---------------------------------------------------------- daily AQI ----
@@ -197,7 +294,7 @@ def start_daily_aqi(spark: SparkSession, landing: str, out_root: str, checkpoint
         store = s.read.schema(STORE_SCHEMA + ", batch long").parquet(store_root).filter(F.col("batch") <= F.lit(batch_id))
         store = store.withColumn("date", F.to_date("utc_time"))
         affected = store.join(touched, ["location_id", "date"], "left_semi").drop("date", "batch")
-        daily_aqi_for(affected).write.mode("overwrite").parquet(_batch_dir(aqi_root, batch_id))
+        _write_changes(daily_aqi_for(affected), aqi_root, DAILY_AQI_SCHEMA, ["location_id", "date"], batch_id)
         new_rows.unpersist()
 
     return _start(read_landing(spark, landing, max_files_per_trigger), run, checkpoint, available_now)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators import agreement, bulletin, quality, revisions, summaries
+from airshed.operators import adjusted, agreement, bulletin, quality, revisions, summaries
 from airshed.plans import air_quality, monitoring, monitoring_sql
 
 PAIRS = {
@@ -18,6 +19,9 @@ PAIRS = {
     "monitor_agreement": (monitoring.monitor_agreement, monitoring_sql.MONITOR_AGREEMENT_SQL),
     "aqi_revisions": (monitoring.aqi_revisions, monitoring_sql.AQI_REVISIONS_SQL),
     "city_daily_bulletin": (monitoring.city_daily_bulletin, monitoring_sql.CITY_DAILY_BULLETIN_SQL),
+    "input_drift_report": (monitoring.input_drift_report, monitoring_sql.INPUT_DRIFT_REPORT_SQL),
+    "pollution_episodes": (monitoring.pollution_episodes, monitoring_sql.POLLUTION_EPISODES_SQL),
+    "user_air_warnings": (monitoring.user_air_warnings, monitoring_sql.USER_AIR_WARNINGS_SQL),
     "smoke_aware_aqi": (air_quality.smoke_aware_aqi, monitoring_sql.SMOKE_AWARE_AQI_SQL),
 }
 
@@ -89,3 +93,24 @@ def test_levels_follow_the_clients_scale(spark):
     rows = spark.createDataFrame([(5,), (10,), (99,), (100,), (900,)], "aqi int")
     assert [r.level for r in bulletin.with_levels(rows, scale).orderBy("aqi").collect()] == [None, "fine", "fine", "bad", "bad"]
     assert bulletin.with_levels(rows, scale.limit(0)).filter(F.col("level").isNull()).count() == 5
+
+
+def test_weather_adjusted_change_recovers_the_planted_effect(spark):
+    """Made-up years: warmer and 12 points better once that is taken out; one monitor has the same weather every day of a year."""
+    rng = np.random.default_rng(1)
+    days = [dt.date(y, 1, 1) + dt.timedelta(i) for y in (2023, 2024) for i in range(0, 360, 9)]
+    weather, scored = [], []
+    for d in days:
+        later, season = d.year == 2024, np.sin(2 * np.pi * (d.timetuple().tm_yday - 172) / 365)
+        temp, wdsp = float(50 + 10 * later + rng.normal(0, 8)), float(abs(rng.normal(8, 3)))
+        weather += [("near", d, temp, wdsp)] * 2 + [("far", d, 9999.9, 1.0), ("flat", d, 60.0 + later, 5.0)]
+        value = float(100 + 2 * temp - 3 * wdsp + 7 * season - 12 * later)
+        scored += [(1, d, value, value), (2, d, value, None), (3, d, value, None), (4, d, value, None)]
+    days_table = spark.createDataFrame(weather, "station_id string, date date, temp double, wdsp double")
+    bridge = spark.createDataFrame([("near", 1, 5.0), ("far", 1, 9.0), ("far", 2, 1.0), ("flat", 3, 1.0)], "station_id string, location_id long, distance_m double")
+    scores = spark.createDataFrame(scored, "location_id long, date date, aqi double, o3_aqi double")
+    got = {(r.location_id, r.index_name): r for r in adjusted.adjusted_change(scores, days_table, bridge, ["aqi", "o3_aqi"], (2023, 2024)).collect()}
+    assert set(got) == {(1, "aqi"), (1, "o3_aqi"), (3, "aqi")}
+    assert got[1, "aqi"].adjusted_change == pytest.approx(-12, abs=1e-6) and got[1, "aqi"].raw_change > -5
+    assert (got[1, "aqi"].n_2023, got[1, "aqi"].n_2024) == (40, 40)
+    assert got[3, "aqi"].adjusted_change is None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -57,10 +58,25 @@ def test_archive_ingest_loads_each_file_once(spark, scratch):
     store = os.path.join(scratch, "store")
     first = pipelines.ingest_archive(spark, listing, archive, store)
     assert first == {"new_files": 3, "rows": 2, "skipped": 1}
-    got = spark.read.parquet(os.path.join(store, "readings"))
-    assert sorted(r.value for r in got.collect()) == [3.5, 4.5]
+    got = pipelines.archived_readings(spark, store)
+    assert sorted((r.value, r.location_id, str(r.file_day)) for r in got.collect()) == [(3.5, 5, "2024-01-01"), (4.5, 5, "2024-01-02")]
     second = pipelines.ingest_archive(spark, listing, archive, store)
     assert second["rows"] == 0 and second["new_files"] == 1
+    # what a run wrote before it failed, without a manifest entry, isn't read
+    first_batch = next(d for d in sorted(os.listdir(os.path.join(store, "readings"))) if d.startswith("batch="))
+    shutil.copytree(os.path.join(store, "readings", first_batch), os.path.join(store, "readings", "batch=failed"))
+    assert pipelines.archived_readings(spark, store).count() == 2
+
+
+def test_archive_ingest_in_several_batches(spark, scratch):
+    header = "location_id,datetime,parameter,value"
+    paths = [f"locationid=5/year=2024/month=01/location-5-202401{d:02d}.csv.gz" for d in range(1, 6)]
+    for d, path in enumerate(paths, 1):
+        _write_file(os.path.join(scratch, "archive"), path, header, [f"5,2024-01-{d:02d}T00:00:00Z,pm25,{d}.5"])
+    listing = spark.createDataFrame([(p, 1, None) for p in paths], "path string, size_bytes bigint, last_modified timestamp")
+    store = os.path.join(scratch, "store")
+    assert pipelines.ingest_archive(spark, listing, os.path.join(scratch, "archive"), store, 2) == {"new_files": 5, "rows": 5, "skipped": 0}
+    assert sorted(r.value for r in pipelines.archived_readings(spark, store).collect()) == [1.5, 2.5, 3.5, 4.5, 5.5]
 
 
 def test_missing_file_ledger_appends_once(spark, sf0001, scratch):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airshed import schemas
 from airshed.functions import aqi as aqi_fn
+from airshed.operators.components import components
 
 FEATURE_SCHEMA = "location_id bigint, date date, " + ", ".join(f"{c} double" for c in schemas.DAILY_FEATURES)
 TOPS = {"pm25_24h": 520.0, "pm10_24h": 620.0, "so2_24h": 1020.0, "o3_8h": 0.21, "co_8h": 52.0,
@@ -57,3 +59,17 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
 def test_pm10_cut_is_toward_zero(spark):
     r = aqi_fn.score_features(frame(spark, [(None, 54.999) + (None,) * 6])).first()
     assert r.pm10_aqi == 50
+
+
+def test_components_equal_a_plain_search(spark):
+    """A long chain in shuffled order, a ring, a star and random links between made-up numbers."""
+    rng = random.Random(4)
+    order = rng.sample(range(300), 300)
+    pairs = list(zip(order, order[1:])) + [(1000 + i, 1000 + (i + 1) % 9) for i in range(9)] + [(2000, 2001 + i) for i in range(50)]
+    pairs += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(120)] + [(5000, 5000)]
+    least = {n: n for pair in pairs for n in pair}
+    while any(least[a] != least[b] for a, b in pairs):
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {n: c for n, c in least.items() if any(n in p and p[0] != p[1] for p in pairs)}
