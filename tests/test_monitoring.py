@@ -114,3 +114,8 @@ def test_weather_adjusted_change_recovers_the_planted_effect(spark):
     assert got[1, "aqi"].adjusted_change == pytest.approx(-12, abs=1e-6) and got[1, "aqi"].raw_change > -5
     assert (got[1, "aqi"].n_2023, got[1, "aqi"].n_2024) == (40, 40)
     assert got[3, "aqi"].adjusted_change is None
+
+
+def test_summaries_move_counts_once_for_all_periods(spark, odd_dir):
+    plan = monitoring.reading_summaries(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one merges repeated readings, one serves every period
