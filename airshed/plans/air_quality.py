@@ -14,7 +14,7 @@ from airshed import schemas
 from airshed.functions import aqi as aqi_fn
 from airshed.functions import levels, timeparse
 from airshed.operators import features, hourly, series
-from airshed.session import use_utc
+from airshed.session import stored, use_utc
 from airshed.sources import tables
 
 
@@ -132,7 +132,7 @@ def location_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     The distinct dates are bounded by the calendar span (days), so the date
     side is broadcast; locations times dates is the wanted output size.
     """
-    feats = aq_daily_features(spark, data_dir)
+    feats = stored(aq_daily_features(spark, data_dir))  # read three times, worked out once
     locs = feats.select("location_id").distinct()
     dates = feats.select("date").distinct()
     grid = locs.crossJoin(F.broadcast(dates))

@@ -50,3 +50,13 @@ def test_single_monitor_filter_is_pushed_down(spark, sf0001):
 @pytest.mark.parametrize("job", [readings.readings_resample, readings.nowcast_pm, readings.nowcast_ozone])
 def test_hourly_series_scan_readings_once(spark, sf0001, job):
     assert plan(job(spark, sf0001)).count("FileScan") == 1
+
+
+def test_date_grid_scores_readings_once(spark, scratch):
+    rows = [(m, 1, f"2024-01-0{day}T0{hour}:00:00Z", "pm25", 5.0 + hour) for m, day in ((1, 1), (2, 2)) for hour in range(3)]
+    readings_table = spark.createDataFrame(rows, "location_id long, sensors_id long, datetime string, parameter string, value double")
+    readings_table.write.parquet(f"{scratch}/aq_readings.parquet")
+    grid = air_quality.location_date_grid(spark, scratch)
+    assert not [f for f in grid.inputFiles() if "aq_readings" in f]
+    got = sorted((r.location_id, r.date.day, r.has_data) for r in grid.collect())
+    assert got == [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, True)]
