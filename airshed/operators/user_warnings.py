@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.session import stored
+
 UNHEALTHY_ABOVE = 100
 
 
@@ -35,7 +37,8 @@ def user_warnings(updates: DataFrame, cities: DataFrame, daily: DataFrame, above
     named = cities.select(F.col("name").alias("city"), F.col("location_id").alias("monitor")).where("monitor IS NOT NULL")
     bad = daily.where(F.col("aqi") > above).withColumn("monitor", F.col("location_id").cast("string"))
     bad = named.join(bad, "monitor").groupBy("city", "date").agg(F.max(F.struct("aqi", "level")).alias("r"))
-    bad = bad.select("city", "date", "r.aqi", "r.level", F.trunc("date", "month").alias("month"))
+    # stored, as it is read twice and takes the scoring of all readings to find
+    bad = stored(bad.select("city", "date", "r.aqi", "r.level", F.trunc("date", "month").alias("month")))
     span = bad.agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
     wanted = followed(updates, F.lit("9999-12-31").cast("date")).crossJoin(F.broadcast(span)).where("first <= _to AND until >= _from AND first <= until")
     months = F.sequence(F.trunc(F.greatest("first", "_from"), "month"), F.trunc(F.least("until", "_to"), "month"), F.expr("INTERVAL 1 MONTH"))

@@ -10,7 +10,7 @@ from compare import assert_same
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators import adjusted, agreement, bulletin, quality, revisions, summaries
+from airshed.operators import adjusted, agreement, bulletin, quality, revisions, summaries, user_warnings
 from airshed.plans import air_quality, monitoring, monitoring_sql
 
 PAIRS = {
@@ -119,3 +119,14 @@ def test_weather_adjusted_change_recovers_the_planted_effect(spark):
 def test_summaries_move_counts_once_for_all_periods(spark, odd_dir):
     plan = monitoring.reading_summaries(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # one merges repeated readings, one serves every period
+
+
+def test_user_warnings_find_unhealthy_days_once(spark, scratch):
+    spark.sql("SELECT 7L AS location_id, DATE'2024-03-02' AS date, 160 AS aqi, 'Unhealthy' AS level").write.parquet(f"{scratch}/scored")
+    daily = spark.read.parquet(f"{scratch}/scored")
+    cities = spark.sql("SELECT 'Rivertown' AS name, '7' AS location_id")
+    updates = spark.sql("""SELECT 1L AS update_id, 'u1' AS user_id, CAST(NULL AS string) AS city, 'cities' AS pref_key,
+        '["Rivertown"]' AS pref_value, TIMESTAMP'2024-03-01 08:00:00' AS updated_at""")  # made up for the test
+    found = user_warnings.user_warnings(updates, cities, daily)
+    assert not [f for f in found.inputFiles() if "/scored/" in f]
+    assert [(r.user_id, str(r.date), [tuple(w) for w in r.warnings]) for r in found.collect()] == [("u1", "2024-03-02", [("Rivertown", 160, "Unhealthy")])]
