@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.operators import merge, stations
-from airshed.session import use_utc
+from airshed.session import small_splits, use_utc
 
 CATALOGUE = "stage string, inputs map<string, string>, folder string, n_rows long"
 
@@ -62,7 +62,7 @@ def refresh(spark: SparkSession, paths: dict[str, str], root: str, stages: dict[
 
     Returns each stage's catalogue entry with ``rebuilt``; its table is the Parquet folder ``folder``.
     """
-    use_utc(spark)
+    small_splits(use_utc(spark))
     records = {name: files_record(spark, path) for name, path in paths.items()}
     held = {name: spark.read.schema(schemas.TABLES[name]).parquet(path) for name, path in paths.items()}
     saved = {(e["stage"], *sorted(e["inputs"].items())): e for e in saved_stages(spark, root)}

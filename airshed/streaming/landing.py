@@ -43,6 +43,7 @@ from airshed import schemas
 from airshed.functions import aqi as aqi_fn
 from airshed.functions import levels, timeparse
 from airshed.operators import alerts, features, hourly, readings
+from airshed.session import small_splits
 
 
 EPOCH = 100  # batches from one snapshot to the next
@@ -86,7 +87,7 @@ def first_landings(batch: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of reading rows with the declared schema."""
-    reader = spark.readStream.schema(schemas.READINGS)
+    reader = small_splits(spark).readStream.schema(schemas.READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)

@@ -6,8 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.plans import air_quality, merged, readings, sites
+from airshed.sources import tables
 
 
 def plan(df) -> str:
@@ -60,3 +62,19 @@ def test_date_grid_scores_readings_once(spark, scratch):
     assert not [f for f in grid.inputFiles() if "aq_readings" in f]
     got = sorted((r.location_id, r.date.day, r.has_data) for r in grid.collect())
     assert got == [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, True)]
+
+
+def test_tasks_read_small_parts_of_the_readings(spark, scratch):
+    """Four files that count as 10 MB each: Spark alone would give them all to one task."""
+    spark.range(4).select(F.col("id").alias("location_id")).repartition(4, "location_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/aq_readings.parquet")
+    sizes = {"maxPartitionBytes": "128m", "openCostInBytes": "10m", "minPartitionNum": "1"}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(f"spark.sql.files.{name}", size)
+        assert tables.readings(spark, scratch).rdd.getNumPartitions() >= 2
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a smaller size stays
+        tables.readings(spark, scratch)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    finally:
+        for name in sizes:
+            spark.conf.unset(f"spark.sql.files.{name}")
