@@ -78,3 +78,14 @@ def test_tasks_read_small_parts_of_the_readings(spark, scratch):
     finally:
         for name in sizes:
             spark.conf.unset(f"spark.sql.files.{name}")
+
+
+def test_shuffled_readings_are_put_together_in_small_parts(spark, sf0001):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    try:
+        for size, want in (("64m", "16m"), ("1m", "1m")):
+            spark.conf.set(key, size)
+            tables.readings(spark, sf0001)
+            assert spark.conf.get(key) == want
+    finally:
+        spark.conf.unset(key)
