@@ -21,15 +21,23 @@ def first_landings(readings: DataFrame) -> DataFrame:
 def daily_aqi_versions(readings: DataFrame, versions: dict[str, Column]) -> DataFrame:
     """``version, location_id, date, aqi, level`` from the rows that each version's condition keeps.
 
-    Conditions may use ``date``, the reading's UTC date. Times are parsed once and
-    each monitor is scored once per version in one plan, over a single scan.
+    Conditions may use ``date``, the reading's UTC date. Times are parsed once, over a
+    single scan. A monitor's day is scored once for all versions if each has all of its
+    readings, else once per version.
     """
+    bits = {name: 1 << i for i, name in enumerate(versions)}
+    every = sum(bits.values())
     parsed = hourly.parse_utc(readings, keep_bad=True)
-    kept = F.array_compact(F.array(*[F.when(known, F.lit(name)) for name, known in versions.items()]))
-    tagged = parsed.withColumn("_version", F.explode(kept)).withColumn("location_id", F.struct("_version", "location_id"))
+    kept = sum((F.when(known, bits[name]).otherwise(0) for name, known in versions.items()), F.lit(0))
+    days = hourly.co_partition(parsed.withColumn("_kept", kept))
+    alike = F.min("_kept").over(Window.partitionBy("location_id", "date")) == every
+    apart = F.filter(F.array(*map(F.lit, bits.values())), lambda bit: F.col("_kept").bitwiseAND(bit) != 0)
+    tagged = days.withColumn("_alike", alike).withColumn("_in", F.explode(F.when(F.col("_alike"), F.array("_kept")).otherwise(apart)))
+    tagged = tagged.withColumn("location_id", F.struct("_in", "location_id"))
     grid = hourly.fill_missing_hours(hourly.co_partition(tagged), keep_negative=False)
     scored = aqi_fn.score_features(features.daily_features_from_grid(grid))
-    return scored.select(F.col("location_id._version").alias("version"), "location_id.location_id", "date", "aqi", levels.health_level(F.col("aqi")).alias("level"))
+    names = F.array_compact(F.array(*[F.when(F.col("location_id._in").bitwiseAND(bit) != 0, F.lit(name)) for name, bit in bits.items()]))
+    return scored.select(F.explode(names).alias("version"), "location_id.location_id", "date", "aqi", levels.health_level(F.col("aqi")).alias("level"))
 
 
 def revisions(readings: DataFrame, published_after: str = PUBLISHED_AFTER) -> DataFrame:

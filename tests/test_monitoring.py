@@ -10,7 +10,7 @@ from compare import assert_same
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators import adjusted, agreement, bulletin, quality, revisions, summaries, user_warnings
+from airshed.operators import adjusted, agreement, bulletin, hourly, quality, revisions, summaries, user_warnings
 from airshed.plans import air_quality, monitoring, monitoring_sql
 
 PAIRS = {
@@ -88,6 +88,14 @@ def test_late_files_revise_only_their_day(spark):
     assert got[1] == (42, 42, "same") and got[2][0] == 42 and got[2][2] == "revised" and got[3] == (None, 42, "missing")
 
 
+def test_days_without_late_files_are_scored_once(spark, monkeypatch):
+    rows = [(1, f"2024-01-0{d}T{h:02d}:30:00Z", "pm25", "µg/m³", 10.0, f"{d}-{h}", LATE if (d, h) == (2, 5) else EARLY) for d in (1, 2) for h in range(6)]
+    scored, fill = [], hourly.fill_missing_hours
+    monkeypatch.setattr(hourly, "fill_missing_hours", lambda parsed, **more: scored.append(parsed.count()) or fill(parsed, **more))
+    assert revisions.revisions(readings(spark, rows)).count() == 2
+    assert scored == [6 + 5 + 6]
+
+
 def test_levels_follow_the_clients_scale(spark):
     scale = spark.createDataFrame([(100, "bad", "stay in"), (10, "fine", None)], "aqi_from long, level string, advice string")
     rows = spark.createDataFrame([(5,), (10,), (99,), (100,), (900,)], "aqi int")
